@@ -62,10 +62,9 @@ def exact_quantiles(
         starts = cum.groupBy(*keys).agg(
             F.min("_qstart").alias("_k0"), F.sum("_qc").alias("_kn")
         )
-        cond = [cum[k].eqNullSafe(starts[k]) for k in keys]
-        located = cum.join(starts, cond).select(
-            *[cum[c] for c in cum.columns], starts["_k0"], starts["_kn"]
-        )
+        starts = starts.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], "_k0", "_kn")
+        cond = [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)]
+        located = cum.join(starts, cond).drop(*[f"_key_{i}" for i in range(len(keys))])
     else:
         starts = cum.agg(F.min("_qstart").alias("_k0"), F.sum("_qc").alias("_kn"))
         # A single-row table: a proven bound for broadcasting.
