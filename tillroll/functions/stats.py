@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def round_half_away(x: Column, places: int) -> Column:
@@ -41,28 +43,27 @@ def whole_days(start: Column, end: Column) -> Column:
 
 # erfc by its everywhere-convergent series
 #   erf(x) = 2/sqrt(pi) * exp(-x^2) * sum_n 2^n x^(2n+1) / (1*3*...*(2n+1)),
-# which has only positive terms. Evaluated in Horner form; for x >= ERFC_CLAMP
-# erfc is below 1e-13 and is taken at the clamp.
+# which has only positive terms, evaluated in Horner form. For x >= ERFC_CLAMP
+# erfc is below 1e-13 and is taken at the clamp. SQL engines without erf use it.
 ERFC_TERMS = 140
 ERFC_CLAMP = 5.5
 
 
-def _series(c: Column) -> Column:
-    acc: Column = F.lit(1.0)
-    for n in range(ERFC_TERMS, 0, -1):
-        acc = F.lit(1.0) + c / F.lit(float(2 * n + 1)) * acc
-    return acc
+@F.pandas_udf(T.DoubleType())
+def _erfc_values(x: pd.Series) -> pd.Series:
+    return x.map(lambda v: math.erfc(v) if v == v else float("nan"))
 
 
 def erfc(x: Column) -> Column:
-    """Complementary error function of a non-negative double."""
-    xc = F.least(F.greatest(x, F.lit(0.0)), F.lit(ERFC_CLAMP))
-    erf = F.lit(2.0 / math.sqrt(math.pi)) * F.exp(-(xc * xc)) * xc * _series(F.lit(2.0) * xc * xc)
-    return F.greatest(F.lit(1.0) - erf, F.lit(0.0))
+    """Complementary error function, to double precision.
+
+    Applied to test statistics, which are one value per test after the
+    aggregation, so the Arrow-batched Python call costs nothing at scale."""
+    return _erfc_values(x.cast("double"))
 
 
 def erfc_sql(x: str) -> str:
-    """The SQL text of :func:`erfc` for an expression ``x``."""
+    """erfc of a non-negative SQL expression ``x`` as plain SQL arithmetic."""
     xc = f"least(greatest({x}, 0.0), {ERFC_CLAMP!r})"
     c = f"(2.0 * {xc} * {xc})"
     acc = "1.0"
