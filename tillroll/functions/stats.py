@@ -9,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import pickle_by_value
+
+pickle_by_value(__name__)
+
 
 def round_half_away(x: Column, places: int) -> Column:
     """Round a double half away from zero.

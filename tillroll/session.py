@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -70,3 +72,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def pickle_by_value(module_name: str) -> None:
+    """Ship a module's functions to Python workers by value.
+
+    Grouped maps and pandas UDFs call NumPy routines defined in this package;
+    pickling them by value means executors need only NumPy and pandas, not an
+    installed copy of the package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
