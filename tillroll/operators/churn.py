@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import row_number, row_number_within, running_total
 from tillroll.functions.stats import round_half_away
-from tillroll.operators.segmentation import apply_scaler, scaler_stats
+from tillroll.operators.segmentation import frozen_scaler, scaler_stats
+from tillroll.session import checkpoint_dir
 
 FEATURES = ["log_recency", "log_frequency", "log_monetary", "rfm_score", "tenure_days"]
 
@@ -70,20 +71,28 @@ def stratified_folds(train: DataFrame, folds: int = 5, label: str = "churned") -
 
 @dataclass
 class ChurnModel:
+    """A fitted pipeline: frozen training-set scaler, assembler, boosted trees."""
+
     pipeline: PipelineModel
-    scaler: DataFrame  # one row of training means and deviations
     feature_cols: list[str]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Adds churn_probability to rows carrying the feature columns."""
+        out = self.pipeline.transform(rows)
         z = [f"z_{c}" for c in self.feature_cols]
-        scaled = apply_scaler(rows, self.scaler, self.feature_cols, z)
-        out = self.pipeline.transform(scaled)
         return out.withColumn("churn_probability", vector_to_array("probability")[1]).drop(
             "features", "rawPrediction", "probability", "prediction", *z
         )
 
 
+def _training_partitions(df: DataFrame, rows_per_partition: int = 200_000) -> int:
+    """Partitions for an iterative fit: enough for the data, no more, so small
+    inputs do not pay per-task overhead on every boosting round."""
+    n = df.count()
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(cap, -(-n // rows_per_partition)))
+
+
 def train_churn_model(
     train: DataFrame,
     feature_cols: Sequence[str] = FEATURES,
@@ -96,16 +105,17 @@ def train_churn_model(
     max_bins: int = 128,
 ) -> ChurnModel:
     """Gradient-boosted trees on features standardised with the training rows'
-    mean and population deviation.
+    mean and population deviation (frozen into the pipeline).
 
     Boosting lineage is checkpointed every ten trees to the session's shared
     checkpoint folder, so a lost executor does not replay every tree.
     """
     cols = list(feature_cols)
     z = [f"z_{c}" for c in cols]
-    stats = scaler_stats(train, cols)
-    stats = train.sparkSession.createDataFrame([stats.first()], stats.schema)
-    scaled = apply_scaler(train.select(*cols, label), stats, cols, z).persist()
+    checkpoint_dir(train.sparkSession)
+    data = train.select(*cols, F.col(label).cast("double").alias(label))
+    data = data.repartition(_training_partitions(data)).persist()
+    stats = scaler_stats(data, cols).first()
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol=label,
@@ -117,12 +127,12 @@ def train_churn_model(
         maxBins=max_bins,
         checkpointInterval=10,
     )
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=z, outputCol="features"), gbt])
+    stages = [frozen_scaler(stats, cols, z), VectorAssembler(inputCols=z, outputCol="features"), gbt]
     try:
-        model = pipeline.fit(scaled.withColumn(label, F.col(label).cast("double")))
+        model = Pipeline(stages=stages).fit(data)
     finally:
-        scaled.unpersist()
-    return ChurnModel(pipeline=model, scaler=stats, feature_cols=cols)
+        data.unpersist()
+    return ChurnModel(pipeline=model, feature_cols=cols)
 
 
 def feature_importance(model: ChurnModel, report_top: int = 4) -> DataFrame:

@@ -14,9 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillroll.schema import MONEY
@@ -52,6 +51,27 @@ def apply_scaler(df: DataFrame, stats: DataFrame, cols: Sequence[str], outs: Seq
     return joined.select(*keep, *zs)
 
 
+def frozen_scaler(stats: Row, cols: Sequence[str], outs: Sequence[str]) -> SQLTransformer:
+    """A pipeline stage applying fixed means and deviations, so a saved model
+    carries the scaling it was trained with."""
+    exprs = []
+    for c, o in zip(cols, outs):
+        mean = float(stats[f"{c}_mean"])
+        sd = stats[f"{c}_sd"]
+        centred = f"(`{c}` - CAST('{mean!r}' AS DOUBLE))"
+        if sd is not None and float(sd) > 0:
+            exprs.append(f"{centred} / CAST('{float(sd)!r}' AS DOUBLE) AS `{o}`")
+        else:
+            exprs.append(f"{centred} AS `{o}`")
+    return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
+
+
+def segmentation_model(logs: DataFrame, fit: "KMeansResult", cols: Sequence[str] = LOG_COLUMNS) -> PipelineModel:
+    """Scaler plus fitted k-means as one model that scores log features."""
+    stats = scaler_stats(logs.select(*cols), cols).first()
+    return PipelineModel(stages=[frozen_scaler(stats, cols, Z_COLUMNS), *fit.model.stages])
+
+
 def standardize(logs: DataFrame, cols: Sequence[str] = LOG_COLUMNS, outs: Sequence[str] = Z_COLUMNS) -> DataFrame:
     """customer_id and one z column per feature, over all customers."""
     base = logs.select("customer_id", *cols)
