@@ -287,3 +287,14 @@ def pareto_cutoff(pareto: DataFrame, share: float = 80.0) -> DataFrame:
         (F.count_if(F.col("cum_pct") <= share) + 1).cast("int").alias("cutoff"),
     )
     return row.withColumn("reached", F.col("cutoff") <= F.col("top_n"))
+
+
+def approx_monthly_customers(identified: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Per (month, country): an estimate of distinct active customers from a
+    HyperLogLog++ sketch (a fixed-size buffer per group, merged map-side), and
+    the exact line count."""
+    lines = identified.where(F.col("country").isNotNull())
+    return lines.groupBy(month_of(F.col("invoice_ts")).alias("month"), "country").agg(
+        F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("active_customers"),
+        F.count(F.lit(1)).cast("long").alias("lines"),
+    )

@@ -319,3 +319,8 @@ def country_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly return rate per country."""
     t = _clean(spark, data_dir)
     return ops.monthly_return_rate(t.returns, t.identified, keys=["country"])
+
+
+def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active customers per month and country."""
+    return ops.approx_monthly_customers(_clean(spark, data_dir).identified)
