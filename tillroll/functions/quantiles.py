@@ -22,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.ranking import running_total
+from tillroll.functions.ranking import LOCAL_LIMIT, at_most, running_total
 
 
 def bounded_quantiles(
@@ -42,10 +42,17 @@ def exact_quantiles(
     probs: Mapping[str, float],
     keys: Sequence[str] = (),
     count_col: str | None = "n",
+    local_limit: int | None = LOCAL_LIMIT,
 ) -> DataFrame:
     """One row per key (or one row) with ``count_col`` and a double column per
-    named probability; nulls are ignored. Scales with the number of distinct
-    values rather than gathering them."""
+    named probability; nulls are ignored.
+
+    When the table of distinct values per key is proven to hold at most
+    ``local_limit`` rows, Spark's ``percentile`` weighted by those counts
+    finishes the job from buffers of that bounded size. Beyond it, the order
+    statistics are located with a distributed running total, so nothing is
+    gathered into one task.
+    """
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
     keys = list(keys)
     counts = (
@@ -54,7 +61,12 @@ def exact_quantiles(
         .groupBy(*keys, "_qv")
         .agg(F.count(F.lit(1)).alias("_qc"))
     )
-    cum = running_total(counts, [*keys, "_qv"], "_qc", "_qcum")
+    if local_limit and at_most(counts, local_limit):
+        aggs = [F.sum("_qc").cast("long").alias(count_col or "_n")]
+        aggs += [F.percentile("_qv", F.lit(float(p)), F.col("_qc")).alias(name) for name, p in probs.items()]
+        small = counts.groupBy(*keys).agg(*aggs) if keys else counts.agg(*aggs)
+        return small.select(*keys, *([count_col] if count_col else []), *probs)
+    cum = running_total(counts, [*keys, "_qv"], "_qc", "_qcum", local_limit=None)
     cum = cum.withColumn("_qstart", F.col("_qcum") - F.col("_qc")).withColumn(
         "_qend", F.col("_qcum") - 1
     )
