@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import LOCAL_LIMIT, at_most, running_total
+from tillroll.session import freeze
 
 
 def bounded_quantiles(
@@ -61,6 +62,7 @@ def exact_quantiles(
         .groupBy(*keys, "_qv")
         .agg(F.count(F.lit(1)).alias("_qc"))
     )
+    counts = freeze(counts)
     if local_limit and at_most(counts, local_limit):
         aggs = [F.sum("_qc").cast("long").alias(count_col or "_n")]
         aggs += [F.percentile("_qv", F.lit(float(p)), F.col("_qc")).alias(name) for name, p in probs.items()]

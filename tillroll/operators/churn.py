@@ -20,10 +20,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.ranking import row_number, row_number_within, running_total
+from tillroll.functions.ranking import row_number, row_number_within, running_total, running_totals
 from tillroll.functions.stats import round_half_away
 from tillroll.operators.segmentation import frozen_scaler, scaler_stats
-from tillroll.session import checkpoint_dir
+from tillroll.session import checkpoint_dir, freeze
 
 FEATURES = ["log_recency", "log_frequency", "log_monetary", "rfm_score", "tenure_days"]
 
@@ -206,30 +206,36 @@ def roc_curve(scored: DataFrame, label: str = "churned", score: str = "score") -
     """ROC points by descending threshold, collinear interior points dropped,
     (0, 0) first.
 
-    Thresholds are numbered with the distributed row numbering, neighbours are
-    found by equi-joins on the number, and the kept points are renumbered the
-    same way; no single-task window over the thresholds is used.
+    One distributed running total over the distinct scores gives each
+    threshold's index and cumulative false and true positives; the table is
+    frozen once, neighbours are found by equi-joins on the index, and the kept
+    points are renumbered the same way. No single-task window runs over an
+    unbounded number of thresholds.
     """
     groups = _score_groups(scored, label, score)
-    fps = running_total(groups, [F.col("score").desc()], "neg", "fps")
-    both = running_total(fps, [F.col("score").desc()], "pos", "tps")
-    idx = row_number(both, [F.col("score").desc()], "i")
-    totals = groups.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("K"))
-    prev = idx.select((F.col("i") + 1).alias("i"), F.col("fps").alias("fp_prev"), F.col("tps").alias("tp_prev"))
-    nxt = idx.select((F.col("i") - 1).alias("i"), F.col("fps").alias("fp_next"), F.col("tps").alias("tp_next"))
-    nb = idx.join(prev, "i", "left").join(nxt, "i", "left").crossJoin(F.broadcast(totals))
+    cum = freeze(
+        running_totals(groups, [F.col("score").desc()], {"i": None, "fps": "neg", "tps": "pos"})
+    )
+    totals = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    prev = cum.select((F.col("i") + 1).alias("i"), F.col("fps").alias("fp_prev"), F.col("tps").alias("tp_prev"))
+    nxt = cum.select((F.col("i") - 1).alias("i"), F.col("fps").alias("fp_next"), F.col("tps").alias("tp_next"))
+    nb = cum.join(prev, "i", "left").join(nxt, "i", "left")
     interior = F.col("fp_prev").isNotNull() & F.col("fp_next").isNotNull()
     straight = ((F.col("fps") - F.col("fp_prev")) == (F.col("fp_next") - F.col("fps"))) & (
         (F.col("tps") - F.col("tp_prev")) == (F.col("tp_next") - F.col("tps"))
     )
-    kept = nb.where(~(interior & straight))
-    origin = totals.select(
-        F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("long").alias("fps"),
-        F.lit(0).cast("long").alias("tps"), "P", "N", F.lit(0).cast("long").alias("i")
+    kept = nb.where(~(interior & straight)).select(
+        F.col("score").cast("double").alias("threshold"), "fps", "tps", "i"
+    )
+    origin = cum.sparkSession.range(1).select(
+        F.lit(None).cast("double").alias("threshold"),
+        F.lit(0).cast("long").alias("fps"),
+        F.lit(0).cast("long").alias("tps"),
+        F.lit(0).cast("long").alias("i"),
     )
-    pts = kept.select(F.col("score").cast("double").alias("threshold"), "fps", "tps", "P", "N", "i").unionByName(origin)
-    renumbered = row_number(pts, ["i"], "point")
-    return renumbered.select(
+    points = running_total(kept.unionByName(origin), ["i"], None, "point")
+    # The totals are a single row.
+    return points.crossJoin(F.broadcast(totals)).select(
         F.col("point").cast("int").alias("point"),
         "threshold",
         F.try_divide(F.col("fps").cast("double"), F.col("N").cast("double")).alias("fpr"),
