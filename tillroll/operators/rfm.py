@@ -18,6 +18,7 @@ from tillroll.schema import MONEY
 from tillroll.functions.quantiles import bounded_quantiles
 from tillroll.functions.ranking import row_number
 from tillroll.functions.stats import whole_days
+from tillroll.session import freeze
 
 
 def default_snapshot(identified: DataFrame) -> DataFrame:
@@ -150,7 +151,11 @@ def frequency_monetary_scores(rfm: DataFrame, q: int = 5) -> DataFrame:
 
 
 def rfm_scores(rfm: DataFrame, q: int = 5) -> DataFrame:
-    """r, f and m scores, their sum and their three-digit code."""
+    """r, f and m scores, their sum and their three-digit code.
+
+    The customer table feeds three orderings, so it is frozen once and each
+    reads the stored copy instead of recomputing the cleaning chain."""
+    rfm = freeze(rfm.select("customer_id", "recency", "frequency", "monetary"))
     r = recency_score(rfm, q).select("customer_id", "r_score")
     fm = frequency_monetary_scores(rfm, q).select("customer_id", "f_score", "m_score")
     return r.join(fm, "customer_id").select(
@@ -176,7 +181,7 @@ def log_features(rfm: DataFrame) -> DataFrame:
 
 def customer_features(identified: DataFrame, snapshot: dt.datetime | None = None, q: int = 5) -> DataFrame:
     """One row per customer: tenure, scores, code and logs from one snapshot."""
-    tenure = customer_tenure(identified, snapshot)
+    tenure = freeze(customer_tenure(identified, snapshot))
     scores = rfm_scores(tenure.select("customer_id", "recency", "frequency", "monetary"), q)
     logs = log_features(tenure)
     return tenure.join(scores, "customer_id").join(logs, "customer_id").select(

@@ -113,23 +113,31 @@ class AnalyticsRun:
 
     # ------------------------------------------------------------ cleaning
 
-    def clean(self) -> DataFrame:
-        """Profile, repeat removal, split, filters, cap, fill, flag, revenue.
-        Writes the profile, returns, sales, identified sales (also as CSV) and
-        the audit row; returns the sales table."""
-        if "sales" in self.stored:
-            return self.stored["sales"]
+    def identified(self) -> DataFrame:
+        """Repeat removal, split, filters, cap, fill, flag and revenue; stores
+        distinct lines, returns, sales and identified sales and returns the
+        identified sales."""
+        if "identified_sales" in self.stored:
+            return self.stored["identified_sales"]
         lines = tables.invoice_lines(self.spark, self.data_dir)
-        self.store("quality_report", clean_ops.quality_report(lines))
         tagged = self.store("distinct_lines", clean_ops.split_returns(clean_ops.dedup_rows(lines)))
         self.store("returns", clean_ops.returns_of(tagged))
         priced = clean_ops.filter_price(clean_ops.filter_quantity(clean_ops.sales_of(tagged)))
         filled = clean_ops.impute_description(clean_ops.winsorize_price(priced))
         sales = self.store("sales", clean_ops.line_revenue(clean_ops.flag_guests(filled)))
-        identified = self.store("identified_sales", clean_ops.identified_sales(sales))
+        return self.store("identified_sales", clean_ops.identified_sales(sales))
+
+    def clean(self) -> DataFrame:
+        """The whole cleaning job: the raw profile, the cleaned tables, the
+        identified sales also as CSV, and the audit row; returns the sales."""
+        if "cleaning_audit" in self.stored:
+            return self.stored["sales"]
+        lines = tables.invoice_lines(self.spark, self.data_dir)
+        self.store("quality_report", clean_ops.quality_report(lines))
+        identified = self.identified()
         text.write_lines_csv(identified, f"{self.out_dir}/identified_sales_csv")
         self.store("cleaning_audit", clean_ops.cleaning_audit(lines))
-        return sales
+        return self.stored["sales"]
 
     # ------------------------------------------------------------ sales analysis
 
@@ -138,8 +146,7 @@ class AnalyticsRun:
         return rates, products, Pareto and countries; returns the KPI rows."""
         if "sales_kpis" in self.stored:
             return self.stored["sales_kpis"]
-        self.clean()
-        ident = self.table("identified_sales")
+        ident = self.identified()
         monthly = self.store("monthly_revenue", sales_ops.monthly_revenue(ident))
         kpis = self.store("revenue_kpis", sales_ops.revenue_kpis(monthly))
         self.store("rolling_revenue", sales_ops.rolling_revenue(monthly))
@@ -183,8 +190,7 @@ class AnalyticsRun:
         and daily series written beside it."""
         if "customer_features" in self.stored:
             return self.stored["customer_features"]
-        self.clean()
-        ident = self.table("identified_sales")
+        ident = self.identified()
         feats = self.store("customer_features", rfm_ops.customer_features(ident))
         self.store("monthly_features", series_ops.monthly_features(ident))
         self.store("daily_revenue", series_ops.daily_revenue(ident))
