@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.ranking import row_number, row_number_within, running_total, running_totals
 from tillroll.functions.stats import round_half_away
 from tillroll.operators.segmentation import frozen_scaler, scaler_stats
-from tillroll.session import checkpoint_dir, freeze
+from tillroll.session import checkpoint_dir, fit_partitions, freeze
 
 FEATURES = ["log_recency", "log_frequency", "log_monetary", "rfm_score", "tenure_days"]
 
@@ -85,14 +85,6 @@ class ChurnModel:
         )
 
 
-def _training_partitions(df: DataFrame, rows_per_partition: int = 200_000) -> int:
-    """Partitions for an iterative fit: enough for the data, no more, so small
-    inputs do not pay per-task overhead on every boosting round."""
-    n = df.count()
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(cap, -(-n // rows_per_partition)))
-
-
 def train_churn_model(
     train: DataFrame,
     feature_cols: Sequence[str] = FEATURES,
@@ -114,7 +106,7 @@ def train_churn_model(
     z = [f"z_{c}" for c in cols]
     checkpoint_dir(train.sparkSession)
     data = train.select(*cols, F.col(label).cast("double").alias(label))
-    data = data.repartition(_training_partitions(data)).persist()
+    data = data.repartition(fit_partitions(data)).persist()
     stats = scaler_stats(data, cols).first()
     gbt = GBTClassifier(
         featuresCol="features",

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillroll.schema import MONEY
+from tillroll.session import fit_partitions, freeze
 
 LOG_COLUMNS = ["log_recency", "log_frequency", "log_monetary"]
 Z_COLUMNS = ["z_recency", "z_frequency", "z_monetary"]
@@ -111,7 +112,8 @@ def kmeans_clusters(
     The scaled features are cached for the repeated fits; only model
     parameters and costs reach the driver.
     """
-    data = scaled.select("customer_id", *features).persist()
+    data = scaled.select("customer_id", *features)
+    data = data.repartition(fit_partitions(data)).persist()
     best = None
     try:
         for i in range(starts):
@@ -229,6 +231,8 @@ def k_sweep(
 ) -> DataFrame:
     """Inertia and silhouette of the best k-means fit for each k."""
     spark = scaled.sparkSession
+    # Every k reads the same features: store them once.
+    scaled = freeze(scaled)
     rows = []
     for k in ks:
         fit = kmeans_clusters(scaled, k=k, starts=starts, seed=seed, max_iter=max_iter)

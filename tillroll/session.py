@@ -82,3 +82,12 @@ def pickle_by_value(module_name: str) -> None:
     installed copy of the package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def fit_partitions(df: DataFrame, rows_per_partition: int = 200_000) -> int:
+    """Partitions for an iterative model fit: enough for the data and no more,
+    so small inputs do not pay task overhead on every iteration, while large
+    ones keep about ``rows_per_partition`` rows per task."""
+    n = df.count()
+    cap = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    return max(1, min(cap, -(-n // rows_per_partition)))
