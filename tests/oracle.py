@@ -39,12 +39,18 @@ def _key(row):
     return tuple((0, "") if x is None else (1, str(x)) for x in row)
 
 
+def _sorted(rows, places: int):
+    """Rows sorted on rounded values; the unrounded values are kept to compare."""
+    keyed = [(_key(tuple(_norm(v, places) for v in r)), tuple(_norm(v, 15) for v in r)) for r in rows]
+    return [row for _, row in sorted(keyed, key=lambda kv: kv[0])]
+
+
 def rows_of_spark(df, places: int = 6):
-    return sorted((tuple(_norm(v, places) for v in r) for r in df.collect()), key=_key)
+    return _sorted(df.collect(), places)
 
 
 def rows_of_sql(con, sql: str, places: int = 6):
-    return sorted((tuple(_norm(v, places) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+    return _sorted(con.execute(sql).fetchall(), places)
 
 
 def assert_same(df, con, sql: str, places: int = 6, rel: float = 1e-9):

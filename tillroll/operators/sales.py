@@ -98,7 +98,7 @@ def basket_stats(baskets: DataFrame) -> DataFrame:
     baskets = freeze(baskets)
     value = exact_quantiles(baskets, "total_revenue", {"median_value": 0.5}, count_col="baskets")
     rest = baskets.agg(
-        F.avg(F.col("total_revenue").cast("double")).alias("mean_value"),
+        (F.sum("total_revenue").cast("double") / F.count(F.lit(1)).cast("double")).alias("mean_value"),
         F.percentile(F.col("total_qty").cast("double"), F.lit(0.5)).alias("median_qty"),
         F.percentile(F.col("num_items").cast("double"), F.lit(0.5)).alias("median_items"),
     )

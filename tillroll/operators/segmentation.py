@@ -251,7 +251,7 @@ def cluster_profiles(customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("customers"),
         F.avg(F.col("recency").cast("double")).alias("mean_recency"),
         F.avg(F.col("frequency").cast("double")).alias("mean_frequency"),
-        F.avg(F.col("monetary").cast("double")).alias("mean_monetary"),
+        (F.sum("monetary").cast("double") / F.count(F.lit(1)).cast("double")).alias("mean_monetary"),
     )
 
 

@@ -27,7 +27,7 @@ def monthly_features(identified: DataFrame, keys: Sequence[str] = ()) -> DataFra
         F.sum("line_revenue").cast(MONEY).alias("y"),
         F.count_distinct("invoice_no").cast("long").alias("num_transactions"),
         F.count_distinct("customer_id").cast("long").alias("num_active_customers"),
-        F.avg(F.col("line_revenue").cast("double")).alias("avg_order_value"),
+        F.count(F.lit(1)).alias("_lines"),
     )
     m = F.month("ds")
     return agg.select(
@@ -36,7 +36,9 @@ def monthly_features(identified: DataFrame, keys: Sequence[str] = ()) -> DataFra
         "y",
         "num_transactions",
         "num_active_customers",
-        "avg_order_value",
+        # Mean line revenue from the exact decimal sum, so it does not depend on
+        # the order in which partitions are added.
+        (F.col("y").cast("double") / F.col("_lines").cast("double")).alias("avg_order_value"),
         (m == 12).cast("int").alias("is_december"),
         (m >= 10).cast("int").alias("is_q4"),
         m.cast("int").alias("month_num"),

@@ -41,8 +41,9 @@ FROM rfm r JOIN activity a USING (customer_id) CROSS JOIN snapshot s
 
 
 def rfm_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range checks of the customer table; strict mode raises on failure."""
-    return ops.rfm_checks(_identified(spark, data_dir), strict=True)
+    """Range checks of the customer table, as one row. (The operator's strict
+    mode raises instead when a check fails.)"""
+    return ops.rfm_checks(_identified(spark, data_dir))
 
 
 CUSTOMER_TENURE_SQL = with_cleaning(

@@ -129,7 +129,7 @@ BASKET_STATS_SQL = with_cleaning(
     """
 SELECT CAST(count(*) AS BIGINT) AS baskets,
        quantile_cont(CAST(total_revenue AS DOUBLE), 0.5) AS median_value,
-       avg(CAST(total_revenue AS DOUBLE)) AS mean_value,
+       CAST(sum(total_revenue) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS mean_value,
        quantile_cont(CAST(total_qty AS DOUBLE), 0.5) AS median_qty,
        quantile_cont(CAST(num_items AS DOUBLE), 0.5) AS median_items
 FROM baskets

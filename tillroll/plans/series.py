@@ -15,7 +15,7 @@ SELECT {keys}CAST(date_trunc('month', invoice_ts) AS DATE) AS ds,
        CAST(sum(line_revenue) AS DECIMAL(38,4)) AS y,
        CAST(count(DISTINCT invoice_no) AS BIGINT) AS num_transactions,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS num_active_customers,
-       avg(CAST(line_revenue AS DOUBLE)) AS avg_order_value,
+       CAST(sum(line_revenue) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS avg_order_value,
        CAST(month(date_trunc('month', invoice_ts)) = 12 AS INTEGER) AS is_december,
        CAST(month(date_trunc('month', invoice_ts)) >= 10 AS INTEGER) AS is_q4,
        CAST(month(date_trunc('month', invoice_ts)) AS INTEGER) AS month_num
