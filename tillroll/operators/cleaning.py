@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import MONEY, PRICE, STORED_LINE_COLUMNS
 from tillroll.functions.quantiles import bounded_quantiles
+from tillroll.session import freeze
 
 
 def pct_rounded(num: Column, den: Column, places: int = 2) -> Column:
@@ -155,22 +156,20 @@ def description_fill(lines: DataFrame) -> DataFrame:
     )
 
 
-def impute_description(lines: DataFrame, with_flag: bool = False) -> DataFrame:
+def impute_description(lines: DataFrame, fill_from: DataFrame | None = None) -> DataFrame:
     """Fill null descriptions from :func:`description_fill`; other values stay.
 
-    The lookup has one row per stock code and joins on the code; adaptive
-    execution broadcasts it when its measured size allows and splits the hot
-    product's partition otherwise.
+    ``fill_from`` names the rows the most frequent descriptions are counted on
+    (by default ``lines``); capping prices changes no row or description, so
+    the cleaning chain counts on the priced rows directly. The lookup has one
+    row per stock code and joins on the code; adaptive execution broadcasts it
+    when its measured size allows and splits the hot product's partition
+    otherwise.
     """
-    fill = description_fill(lines)
+    fill = description_fill(lines if fill_from is None else fill_from)
     joined = lines.join(fill, "stock_code", "left")
-    out = joined.withColumn("_was_null", F.col("description").isNull()).withColumn(
-        "description", F.coalesce(F.col("description"), F.col("fill_description"))
-    )
-    cols = [c for c in lines.columns if c != "price_cap"]
-    if with_flag:
-        return out.select(*cols, "_was_null")
-    return out.select(*cols)
+    out = joined.withColumn("description", F.coalesce(F.col("description"), F.col("fill_description")))
+    return out.select(*[c for c in lines.columns if c != "price_cap"])
 
 
 def flag_guests(lines: DataFrame) -> DataFrame:
@@ -201,15 +200,26 @@ class CleanedTables:
     identified: DataFrame
 
 
-def clean(lines: DataFrame, min_price: float = 0.01, price_multiplier: float = 5.0) -> CleanedTables:
-    """Lazy cleaning chain from raw lines to sales and identified sales."""
+def clean(
+    lines: DataFrame, min_price: float = 0.01, price_multiplier: float = 5.0, store_distinct: bool = True
+) -> CleanedTables:
+    """Cleaning chain from raw lines to sales and identified sales.
+
+    The distinct, tagged lines feed the returns, the price fence, the
+    description counts and the sales, so by default they are frozen to the
+    shared checkpoint folder once (one repeat-removal shuffle) and every
+    branch reads the stored copy; the rest stays lazy.
+    """
     lines = lines.select(*STORED_LINE_COLUMNS)
     distinct = dedup_rows(lines)
     tagged = split_returns(distinct)
+    if store_distinct:
+        tagged = freeze(tagged)
+        distinct = tagged.drop("is_return")
     priced = filter_price(filter_quantity(sales_of(tagged)), min_price)
     fence = price_fence(priced, price_multiplier)
     capped = winsorize_price(priced, price_multiplier)
-    filled = impute_description(capped)
+    filled = impute_description(capped, fill_from=priced)
     sales = line_revenue(flag_guests(filled))
     return CleanedTables(
         distinct=distinct,
@@ -227,15 +237,15 @@ def cleaning_audit(
 ) -> DataFrame:
     """One row counting what each cleaning step removed, capped, filled or flagged.
 
-    Built as a single query plan so the repeat-removal shuffle is computed once
-    and reused by every branch.
+    Counts come from single aggregates over the raw lines, the stored distinct
+    lines, the priced lines and the sales, each a one-row table.
     """
     lines = lines.select(*STORED_LINE_COLUMNS)
+    t = clean(lines, min_price, price_multiplier)
     raw = lines.agg(F.count(F.lit(1)).cast("long").alias("raw_rows"))
-    tagged = split_returns(dedup_rows(lines))
     positive = F.col("quantity") > 0
     price_ok = F.col("unit_price") >= F.lit(min_price).cast(PRICE)
-    split_counts = tagged.agg(
+    split_counts = t.tagged.agg(
         F.count(F.lit(1)).cast("long").alias("_distinct"),
         F.count_if(F.col("is_return") == 1).cast("long").alias("return_rows"),
         F.count_if(F.col("is_return") == 0).cast("long").alias("sale_rows"),
@@ -246,22 +256,19 @@ def cleaning_audit(
             (F.col("is_return") == 0) & positive & ~F.coalesce(price_ok, F.lit(False))
         ).cast("long").alias("price_removed"),
     )
-    priced = filter_price(filter_quantity(sales_of(tagged)), min_price)
-    fence = price_fence(priced, price_multiplier).select("price_cap")
-    capped_count = priced.crossJoin(F.broadcast(fence)).agg(
-        F.count_if(F.col("unit_price") > F.col("price_cap")).cast("long").alias("rows_capped")
+    fence = t.fence.select("price_cap")
+    priced_counts = t.priced.crossJoin(F.broadcast(fence)).agg(
+        F.count_if(F.col("unit_price") > F.col("price_cap")).cast("long").alias("rows_capped"),
+        F.count_if(F.col("description").isNull()).cast("long").alias("_null_before"),
     )
-    filled = impute_description(winsorize_price(priced, price_multiplier), with_flag=True)
-    sale_counts = filled.agg(
+    sale_counts = t.sales.agg(
         F.count(F.lit(1)).cast("long").alias("_sales"),
-        F.count_if(F.col("_was_null") & F.col("description").isNotNull()).cast("long").alias(
-            "descriptions_filled"
-        ),
         F.count_if(F.col("description").isNull()).cast("long").alias("descriptions_null"),
         F.count_if(F.col("customer_id").isNull()).cast("long").alias("guest_rows"),
         F.count_if(F.col("customer_id").isNotNull()).cast("long").alias("identified_rows"),
     )
-    row = raw.crossJoin(split_counts).crossJoin(fence).crossJoin(capped_count).crossJoin(sale_counts)
+    # Every part is a single row.
+    row = raw.crossJoin(split_counts).crossJoin(fence).crossJoin(priced_counts).crossJoin(sale_counts)
     return row.select(
         "raw_rows",
         (F.col("raw_rows") - F.col("_distinct")).alias("duplicates_removed"),
@@ -271,7 +278,7 @@ def cleaning_audit(
         "price_removed",
         "price_cap",
         "rows_capped",
-        "descriptions_filled",
+        (F.col("_null_before") - F.col("descriptions_null")).alias("descriptions_filled"),
         "descriptions_null",
         "guest_rows",
         pct_rounded(F.col("guest_rows"), F.col("_sales")).alias("guest_pct"),

@@ -144,7 +144,8 @@ IMPUTE_DESCRIPTION_SQL = with_cleaning("SELECT * EXCLUDE (was_null) FROM filled"
 
 def impute_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped lines with missing descriptions filled from the stock code's mode."""
-    return ops.impute_description(ops.winsorize_price(cleaned(spark, data_dir).priced))
+    priced = cleaned(spark, data_dir).priced
+    return ops.impute_description(ops.winsorize_price(priced), fill_from=priced)
 
 
 FLAG_GUESTS_SQL = with_cleaning("SELECT * EXCLUDE (line_revenue) FROM sales")

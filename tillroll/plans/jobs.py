@@ -123,7 +123,7 @@ class AnalyticsRun:
         tagged = self.store("distinct_lines", clean_ops.split_returns(clean_ops.dedup_rows(lines)))
         self.store("returns", clean_ops.returns_of(tagged))
         priced = clean_ops.filter_price(clean_ops.filter_quantity(clean_ops.sales_of(tagged)))
-        filled = clean_ops.impute_description(clean_ops.winsorize_price(priced))
+        filled = clean_ops.impute_description(clean_ops.winsorize_price(priced), fill_from=priced)
         sales = self.store("sales", clean_ops.line_revenue(clean_ops.flag_guests(filled)))
         return self.store("identified_sales", clean_ops.identified_sales(sales))
 
