@@ -174,7 +174,7 @@ def test_checks_pass_and_strict_mode_fails(golden):
     ident = cleaning.clean(golden).identified
     row = rfm.rfm_checks(ident).first()
     assert row["passed"] and row["customers"] == 3 and row["late_customers"] == 0
-    early = dt.datetime(2011, 1, 10, 12, 0)  # before customer 3's last purchase at 15:00
+    early = dt.datetime(2011, 1, 10, 9, 0)  # before customer 3's last purchase at 09:30
     late = rfm.rfm_checks(ident, snapshot=early).first()
     assert late["late_customers"] == 1 and not late["passed"]
     with pytest.raises(ValueError):
