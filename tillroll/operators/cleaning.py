@@ -38,8 +38,11 @@ def quality_report(lines: DataFrame) -> DataFrame:
     """One row per column: type, null count and percent, distinct non-null
     values, and the smallest and largest non-null value as text.
 
-    All statistics come from one aggregate over the table; the per-column rows
-    are then unfolded from its single result row.
+    Null counts and extremes come from one aggregate over the typed columns.
+    Distinct values are counted on a long (column, value-as-text) table: a
+    value's text is unique for every type here, and grouping the pairs is one
+    partial-then-final aggregate instead of one expanded copy of every row
+    per column.
     """
     cols = lines.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -47,26 +50,42 @@ def quality_report(lines: DataFrame) -> DataFrame:
         col = F.col(c)
         aggs += [
             F.count_if(col.isNull()).alias(f"_n{i}"),
-            F.count_distinct(col).alias(f"_u{i}"),
             F.min(col).cast("string").alias(f"_lo{i}"),
             F.max(col).cast("string").alias(f"_hi{i}"),
         ]
     stats = lines.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.lit(lines.schema[c].dataType.simpleString()).alias("dtype"),
-                F.col(f"_n{i}").cast("long").alias("null_count"),
-                pct_rounded(F.col(f"_n{i}"), F.col("_rows")).alias("null_pct"),
-                F.col(f"_u{i}").cast("long").alias("unique_values"),
-                F.col(f"_lo{i}").alias("sample_min"),
-                F.col(f"_hi{i}").alias("sample_max"),
+    per_column = stats.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_i"),
+                        F.lit(c).alias("column"),
+                        F.lit(lines.schema[c].dataType.simpleString()).alias("dtype"),
+                        F.col(f"_n{i}").cast("long").alias("null_count"),
+                        pct_rounded(F.col(f"_n{i}"), F.col("_rows")).alias("null_pct"),
+                        F.col(f"_lo{i}").alias("sample_min"),
+                        F.col(f"_hi{i}").alias("sample_max"),
+                    )
+                    for i, c in enumerate(cols)
+                ]
             )
-            for i, c in enumerate(cols)
-        ]
+        )
+    )
+    pairs = lines.select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.col(c).cast("string").alias("_v")) for i, c in enumerate(cols)]))
+    ).where(F.col("_v").isNotNull())
+    distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).cast("long").alias("unique_values"))
+    # Both sides have one row per column.
+    return per_column.join(F.broadcast(distinct), "_i", "left").select(
+        "column",
+        "dtype",
+        "null_count",
+        "null_pct",
+        F.coalesce(F.col("unique_values"), F.lit(0)).cast("long").alias("unique_values"),
+        "sample_min",
+        "sample_max",
     )
-    return stats.select(F.inline(rows))
 
 
 def dataset_summary(lines: DataFrame) -> DataFrame:
