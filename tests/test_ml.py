@@ -99,3 +99,28 @@ def test_roc_curve_ends_at_one(spark):
     assert (pts[0]["fpr"], pts[0]["tpr"], pts[0]["threshold"]) == (0.0, 0.0, None)
     assert (pts[-1]["fpr"], pts[-1]["tpr"]) == (1.0, 1.0)
     assert all(a["fpr"] <= b["fpr"] and a["tpr"] <= b["tpr"] for a, b in zip(pts, pts[1:]))
+
+
+def test_sampled_silhouette_is_close_to_exact(blobs):
+    points = blobs.withColumn("cluster", F.col("truth"))
+    exact = segmentation.silhouette(points).first()["silhouette"]
+    sampled = segmentation.silhouette(points, anchors=60).first()["silhouette"]
+    assert abs(sampled - exact) <= 0.03 * abs(exact)
+
+
+def test_saved_segmentation_model_scores_the_same(spark, blobs, tmp_path):
+    logs = blobs.select(
+        "customer_id",
+        F.col("z_recency").alias("log_recency"),
+        F.col("z_frequency").alias("log_frequency"),
+        F.col("z_monetary").alias("log_monetary"),
+    )
+    fit = segmentation.kmeans_clusters(segmentation.standardize(logs), k=3, starts=2, max_iter=50)
+    model = segmentation.segmentation_model(logs, fit)
+    path = str(tmp_path / "segmentation")
+    model.write().save(path)
+    reloaded = PipelineModel.load(path).transform(logs).select("customer_id", "cluster")
+    original = fit.assignments.select("customer_id", F.col("cluster").alias("fit_cluster"))
+    joined = reloaded.join(original, "customer_id")
+    assert joined.count() == logs.count()
+    assert joined.where(F.col("cluster") != F.col("fit_cluster")).count() == 0
