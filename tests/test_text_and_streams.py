@@ -120,3 +120,20 @@ def test_streams_resume_without_loss_or_double_counting(spark, sf0001):
     got = streams.read_daily_sales(spark, f"{root}/daily")
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_exported_csv_is_read_as_text_then_parsed(spark, tmp_path):
+    # Made-up export with a quoted comma, a blank customer and a hand-edited price.
+    path = tmp_path / "export.csv"
+    path.write_text(
+        "invoice_no,stock_code,description,quantity,invoice_date,unit_price,customer_id,country\n"
+        '6001,200A,"MUG, LARGE",3,2023-06-01 10:00:00,4.50,12345.0,United Kingdom\n'
+        "6002,200B,BAG,1,2023-06-01 11:00:00,£2.50,,France\n",
+        encoding="utf-8",
+    )
+    raw = text.read_landed_csv(spark, str(path))
+    assert [(f.name, f.dataType) for f in raw.schema] == [(f.name, f.dataType) for f in LANDED_SCHEMA]
+    result = text.scan_landed(raw)
+    good = result.lines.collect()
+    assert [(r["invoice_no"], r["description"], r["customer_id"]) for r in good] == [("6001", "MUG, LARGE", 12345)]
+    assert [r["failing_columns"] for r in result.quarantine.collect()] == [["unit_price"]]

@@ -8,7 +8,6 @@ raw tables; the test-suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll import session
 from tillroll.operators import cleaning as ops
