@@ -323,3 +323,28 @@ def cross_validated_auc(
         round_half_away(F.avg("auc"), 4).alias("cv_auc_mean"),
         round_half_away(F.stddev_pop("auc"), 4).alias("cv_auc_std"),
     )
+
+
+def home_country(identified: DataFrame) -> DataFrame:
+    """customer_id and the country of most of the customer's lines; ties go to
+    the smallest name. Lines are counted per (customer, country) first, a
+    partial aggregate, so a customer with many lines costs no extra shuffle."""
+    pairs = (
+        identified.where(F.col("country").isNotNull())
+        .groupBy("customer_id", "country")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return pairs.groupBy("customer_id").agg(
+        F.min_by("country", F.struct((-F.col("_n")).alias("n"), F.col("country").alias("c"))).alias("country")
+    )
+
+
+def churn_by_country(labels: DataFrame, identified: DataFrame) -> DataFrame:
+    """Per home country: customers, churned customers and churn rate.
+    Customers without a known country form the null-country row."""
+    joined = labels.select("customer_id", "churned").join(home_country(identified), "customer_id", "left")
+    return joined.groupBy("country").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        F.sum("churned").cast("long").alias("churned"),
+        (F.sum("churned").cast("double") / F.count(F.lit(1)).cast("double")).alias("churn_rate"),
+    )

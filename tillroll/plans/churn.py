@@ -129,3 +129,26 @@ def churn_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     train = with_split.where(F.col("split") == "train")
     folds = ops.stratified_folds(train)
     return ops.cross_validated_auc(train.drop("split"), folds)
+
+
+COUNTRY_CHURN_RATES_SQL = with_cleaning(
+    """
+SELECT h.country, CAST(count(*) AS BIGINT) AS customers, CAST(sum(l.churned) AS BIGINT) AS churned,
+       CAST(sum(l.churned) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS churn_rate
+FROM labels l LEFT JOIN (
+    SELECT customer_id, country
+    FROM (SELECT customer_id, country, count(*) AS n FROM identified WHERE country IS NOT NULL GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, country) = 1
+) h USING (customer_id)
+GROUP BY h.country
+""",
+    ALL_CHURN_CTES,
+)
+
+
+def country_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate of customers by their home country (the country of most of
+    their lines), to show where lapsing concentrates."""
+    ident = cleaned(spark, data_dir).identified
+    labels = ops.churn_labels(rfm_ops.rfm_table(ident))
+    return ops.churn_by_country(labels, ident)
