@@ -64,6 +64,20 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it from there.
+
+    Unlike a checkpoint, the copy keeps its columns apart, so later steps read only
+    those they need and see its true size. It is deleted when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = fresh_shared_path(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def pickle_by_value(module_name: str) -> None:
     """Ship a module's functions to Python workers by value.
 
