@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import freeze
+from tillroll.session import stored
 
 
 def _stars(edges: DataFrame, outward: bool) -> DataFrame:
@@ -18,8 +18,8 @@ def _stars(edges: DataFrame, outward: bool) -> DataFrame:
     if outward:
         edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     # Written out first, so that the join below can split a node with very many edges.
-    edges = freeze(edges.distinct())
-    centre = freeze(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
+    edges = stored(edges.distinct(), "edges")
+    centre = stored(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "centres")
     moved = edges.join(centre, "a")
     if outward:
         return moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -38,14 +38,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the graph, not with its longest path. No component is ever gathered in one task.
     """
     larger = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    now = freeze(larger.distinct())
+    now = stored(larger.distinct(), "links")
 
     def mark(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     before = mark(now)
     while before[0]:
-        now = freeze(_stars(_stars(now, outward=True), outward=False).distinct())
+        now = stored(_stars(_stars(now, outward=True), outward=False).distinct(), "stars")
         after = mark(now)
         if after == before:
             break

@@ -7,10 +7,12 @@ runs can be compared cheaply. The operators themselves return the texts and span
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, simhash
+from tillroll.llm import credentials, language, packing, passages, simhash, spans
 from tillroll.session import prepare
 
 #: Rows handed to Python at once. Documents run to over 100 KB, so that the default of
@@ -24,6 +26,11 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A file in the folder of public tokenizers that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted language of every document, learned from two thirds of the labels.
 
@@ -41,3 +48,29 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(_documents(spark, sf_dir), shingle_words=3, max_distance=3)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document, those in passages met earlier, and a digest of the rest."""
+    left = passages.without_repeats(_documents(spark, sf_dir), window=20)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts of pattern matches, and all spans."""
+    docs = _documents(spark, sf_dir)
+    found = docs.select("doc_id", credentials.secrets(F.col("text"), credentials.learn(docs)).alias("found"))
+    own = F.col("found")
+    return found.select(
+        "doc_id",
+        *[spans.count(own, kind, with_added=False).alias(f"n_{kind}") for kind in credentials.KINDS],
+        F.sha2(spans.listing(own, with_added=False), 256).alias("base_sha256"),
+        spans.listing(own).alias("spans"),
+    )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1024 tokens."""
+    pieces = packing.pack(_documents(spark, sf_dir), tokenizer_path("byte_bpe_50k.json"), length=1024)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

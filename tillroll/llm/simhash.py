@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.session import freeze
+from tillroll.session import stored
 
 #: Fingerprints per table key beyond which the key is refined by parts of the other half.
 CROWDED = 2000
@@ -94,7 +94,7 @@ def links(prints: DataFrame, max_distance: int = 3, crowded_beyond: int = CROWDE
     own = F.array(F.struct(F.col("key"), F.lit(False).alias("moved")))
     probes = table.select("fp", F.inline(F.concat(own, near)))
     sizes = table.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > crowded_beyond)
-    crowded = freeze(sizes.select("key", F.lit(True).alias("_crowded")))
+    crowded = stored(sizes.select("key", F.lit(True).alias("_crowded")), "crowded-keys")
     if crowded.isEmpty():
         crowded = None
     left, right = _refined(probes, crowded, True).alias("p"), _refined(table, crowded, False).alias("t")
@@ -115,14 +115,16 @@ def near_duplicates(
     without an id belong to components but never name one, so ``component_id`` is null
     only where no row of the component has an id. An empty table gives an empty result.
     """
-    rows = freeze(docs.select(F.col(id).alias("id"), fingerprint(F.col(text), shingle_words).alias("fp")))
-    prints = freeze(rows.groupBy("fp").agg(F.min("id").alias("first")))
-    roots = freeze(connected_components(links(prints.select("fp"), max_distance)).withColumnRenamed("node", "fp"))
+    marked = docs.select(F.col(id).alias("id"), fingerprint(F.col(text), shingle_words).alias("fp"))
+    rows = stored(marked, "fingerprints")
+    prints = stored(rows.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
+    roots = connected_components(links(prints.select("fp"), max_distance)).withColumnRenamed("node", "fp")
+    roots = stored(roots, "components")
     linked = prints.join(roots, "fp")
-    named = linked.join(linked.groupBy("root").agg(F.min("first").alias("least")), "root").select("fp", "least")
-    named = freeze(named)
+    least = linked.groupBy("root").agg(F.min("first").alias("least"))
+    named = stored(linked.join(least, "root").select("fp", "least"), "named-components")
     alone = prints.join(named, "fp", "left_anti").select("fp", F.col("first").alias("least"))
-    groups = freeze(named.unionByName(alone))
+    groups = stored(named.unionByName(alone), "groups")
     return rows.join(groups, "fp").select(
         F.col("id").alias(id), F.col("fp").alias("fingerprint"), F.col("least").alias("component_id")
     )
@@ -133,7 +135,7 @@ def keep_one(
 ) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component, the document with
     the smallest id stays, once. Rows without an id cannot name a component and stay."""
-    found = freeze(near_duplicates(docs, id, text, shingle_words, max_distance))
+    found = stored(near_duplicates(docs, id, text, shingle_words, max_distance), "near-duplicates")
     gone = found.where(F.col(id) != F.col("component_id")).select(id).distinct()
     kept = docs.join(gone, id, "left_anti")
     repeated = found.where(F.col(id).isNotNull()).groupBy(id).count().where("count > 1")
