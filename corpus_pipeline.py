@@ -38,9 +38,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder."""
-    found = credentials.secrets(F.col("text"), credentials.learn(docs))
-    masked = docs.withColumn("text", credentials.masked(F.col("text"), found))
-    return masked.withColumn("n_chars", _length(docs)).select(docs.columns)
+    found = credentials.with_secrets(docs, credentials.learn(docs))
+    return found.withColumn("text", F.col("masked")).withColumn("n_chars", _length(docs)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

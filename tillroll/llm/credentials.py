@@ -16,10 +16,11 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.spans import SPANS
+from tillroll.session import stored
 
 KINDS = ("assign", "access", "hex")
 
@@ -200,7 +201,7 @@ def learn(
                 rows += [("", m[0]) for m in _unnamed(t, fixed)]
             yield pd.DataFrame([r for r in rows if len(r[1]) <= _LONGEST_EXAMPLE], columns=["kind", "value"])
 
-    values = chosen.mapInPandas(examples, "kind string, value string").distinct()
+    values = stored(chosen.mapInPandas(examples, "kind string, value string").distinct(), "credential-examples")
     found: dict[str, dict[str, int]] = {k: {} for k in (*KINDS, "")}
     for kind, kept in found.items():
         rows = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(most_values)
@@ -209,45 +210,49 @@ def learn(
     return CredentialFormats(found, ordinary)
 
 
-def secrets(text: Column, formats: CredentialFormats) -> Column:
-    """Spans of all secrets in a text, by start, then kind; none for a null text.
+def _mask(text: str, spans: list[tuple[int, int, int, bool]], by: str) -> str:
+    parts, at = [], 0
+    for start, _, end, _ in spans:
+        if start >= at:
+            parts += [text[at:start], by]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
 
-    Pattern matches are always listed, those of different kinds may overlap. Tokens whose
-    format alone gives them away are listed as ``added``, under the likeliest kind.
+
+def _scan(text: str, formats: CredentialFormats) -> list[tuple[int, int, int, bool]]:
+    fixed = _fixed(text)
+    spans = [(start, k, end, False) for start, k, end, _ in fixed]
+    for m in _unnamed(text, fixed):
+        score, kind = formats.best(m[0])
+        if score > formats.margin:
+            spans.append((m.start(), KINDS.index(kind), m.end(), True))
+    return sorted(spans)
+
+
+def with_secrets(docs: DataFrame, formats: CredentialFormats, text: str = "text", by: str = "[secret]") -> DataFrame:
+    """Add ``secrets``, the spans of all secrets in a text by start, then kind, and
+    ``masked``, the text with each span or group of overlapping spans replaced by ``by``.
+    Columns of these names are replaced.
+
+    Pattern matches are always listed; those of different kinds may overlap. Tokens whose
+    format alone gives them away are listed as ``added``, under the likeliest kind. A
+    null text has no secrets and stays null.
     """
 
-    @F.pandas_udf(SPANS)
-    def found(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf(f"secrets {SPANS}, masked string")
+    def scanned(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
-            fixed = _fixed(t or "")
-            spans = [(start, k, end, False) for start, k, end, _ in fixed]
-            for m in _unnamed(t or "", fixed):
-                score, kind = formats.best(m[0])
-                if score > formats.margin:
-                    spans.append((m.start(), KINDS.index(kind), m.end(), True))
-            rows.append([{"kind": KINDS[k], "start": s, "end": e, "added": a} for s, k, e, a in sorted(spans)])
-        return pd.Series(rows, dtype=object)
-
-    return found(text)
-
-
-def masked(text: Column, spans: Column, by: str = "[secret]") -> Column:
-    """The text with each span, or group of overlapping spans, replaced by ``by``."""
-
-    @F.pandas_udf("string")
-    def replaced(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for t, own in zip(texts, found):
-            if t is None or own is None or not len(own):
-                out.append(t)
-                continue
-            parts, at = [], 0
-            for start, end in sorted((s["start"], s["end"]) for s in own):
-                if start >= at:
-                    parts += [t[at:start], by]
-                at = max(at, end)
-            out.append("".join([*parts, t[at:]]))
-        return pd.Series(out, dtype=object)
-
-    return replaced(text, spans)
+            spans = _scan(t or "", formats)
+            listed = [{"kind": KINDS[k], "start": s, "end": e, "added": a} for s, k, e, a in spans]
+            rows.append((listed, _mask(t, spans, by) if spans else None))
+        return pd.DataFrame(rows, columns=["secrets", "masked"])
+
+    return (
+        docs.withColumn("_scanned", scanned(F.col(text)))
+        .withColumns({
+            "secrets": F.col("_scanned.secrets"),
+            "masked": F.coalesce("_scanned.masked", F.col(text)),
+        })
+        .drop("_scanned")
+    )

@@ -21,27 +21,26 @@ UNDETERMINED = "und"
 #: Lengths of the n-grams, in characters; a word's edges count as a space.
 SIZES = (3, 4)
 #: Slots that each n-gram sets.
-PROBES = 3
+PROBES = 2
 #: Characters handled at once, which bounds a task's memory for texts of any length.
-SPAN = 1 << 19
+SPAN = 1 << 17
 
 _SPACE = np.uint32(32)
+#: The eight bits of every byte.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``slots[i, w]`` holds languages ``64 * w`` to ``64 * w + 63`` as bits."""
+    """``slots[i, b]`` holds languages ``8 * b`` to ``8 * b + 7`` as bits."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
 
     def false_rate(self) -> np.ndarray:
         """Per language, the chance that an n-gram it lacks is found."""
-        filled = [
-            (self.slots[:, i // 64] >> np.uint64(i % 64) & np.uint64(1)).mean()
-            for i in range(len(self.languages))
-        ]
-        return np.array(filled) ** PROBES
+        filled = np.unpackbits(self.slots, axis=1, bitorder="little").mean(0)
+        return filled[: len(self.languages)] ** PROBES
 
 
 def _letters_only(text: str) -> np.ndarray:
@@ -67,22 +66,20 @@ def _ngrams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     wide = codes.astype(np.uint64)
     hashes, starts = [], []
     for n in SIZES:
-        if len(codes) < n:
-            continue
-        at = np.flatnonzero(codes[1 : len(codes) - n + 2] != _SPACE)
-        h = np.full(len(at), n, np.uint64)
+        count = max(len(codes) - n + 1, 0)
+        h = np.full(count, n, np.uint64)
         for k in range(n):
-            h = h * np.uint64(0x100000001B3) + wide[at + k]
-        hashes.append(_mixed(h))
+            h *= np.uint64(0x100000001B3)
+            h += wide[k : k + count]
+        at = np.flatnonzero(codes[1 : count + 1] != _SPACE)
+        hashes.append(_mixed(h[at]))
         starts.append(at)
-    if not hashes:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
     return np.concatenate(hashes), np.concatenate(starts)
 
 
 def _slots_of(hashes: np.ndarray, slots: int) -> Iterator[np.ndarray]:
     for k in range(PROBES):
-        yield (hashes >> np.uint64(20 * k)) % np.uint64(slots)
+        yield (hashes >> np.uint64(24 * k)).astype(np.int64) & (slots - 1)
 
 
 def _spans(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -104,22 +101,23 @@ def _spans(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _score(texts: list[str], model: LanguageFilter, false: np.ndarray) -> tuple[list[str], np.ndarray]:
-    found = np.zeros((len(model.languages), len(texts)))
+    found = np.zeros((8 * model.slots.shape[1], len(texts)))
     total = np.zeros(len(texts))
     for codes, owner in _spans(texts):
         hashes, starts = _ngrams(codes)
         at = owner[starts]
         total += np.bincount(at, minlength=len(texts))
-        masks = None
-        for slot in _slots_of(hashes, len(model.slots)):
-            got = model.slots[slot]
-            masks = got if masks is None else masks & got
-        for i in range(len(model.languages)):
-            bit = masks[:, i // 64] >> np.uint64(i % 64) & np.uint64(1)
-            found[i] += np.bincount(at, weights=bit, minlength=len(texts))
+        first, numbers = at.min(initial=0), at.max(initial=0) - at.min(initial=0) + 1
+        slots = list(_slots_of(hashes, len(model.slots)))
+        for b in range(model.slots.shape[1]):
+            column = model.slots[:, b]
+            masks = np.bitwise_and.reduce([column[slot] for slot in slots])
+            # How often each text met each combination of eight languages.
+            seen = np.bincount((at - first) * 256 + masks, minlength=numbers * 256).reshape(-1, 256)
+            found[8 * b : 8 * b + 8, first : first + numbers] += (seen @ _BITS).T
     if not model.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    share = found / np.maximum(total, 1)
+    share = found[: len(model.languages)] / np.maximum(total, 1)
     share = np.clip((share - false[:, None]) / np.maximum(1 - false[:, None], 1e-9), 0, 1)
     best = share.argmax(0)
     names = [model.languages[b] if n else UNDETERMINED for b, n in zip(best, total)]
@@ -141,13 +139,13 @@ def learn(
     at least ``least_share`` of its texts do, and if they do so at least half as often
     as those of any other language; a stray foreign word thus adds nothing. Rows with a
     null text or language are left out. Without any usable row the filter is empty and
-    every text is undetermined.
+    every text is undetermined. ``slots`` is a power of two.
     """
     rows = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l")).where("t IS NOT NULL AND l IS NOT NULL")
     counts = labelled.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("l")).agg(F.count("*").alias("n"))
     sizes = {r["l"]: r["n"] for r in counts.collect()}
     if not sizes:
-        return LanguageFilter((), np.zeros((slots, 1), np.uint64))
+        return LanguageFilter((), np.zeros((slots, 1), np.uint8))
     part = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, most_documents / n))])
     chosen = rows.where(F.rand(17) < part[F.col("l")])
 
@@ -171,13 +169,13 @@ def learn(
         .withColumn("most", F.array_max("by.share"))
         .select("h", F.expr("transform(filter(by, x -> x.share >= 0.5 * most), x -> x.l)").alias("ls"))
     )
-    table = np.zeros((slots, -(-len(languages) // 64)), np.uint64)
+    table = np.zeros((slots, -(-len(languages) // 8)), np.uint8)
     found = shares.toPandas()
     hashes = found["h"].to_numpy(np.int64).view(np.uint64)
     for i, language in enumerate(languages):
         own = hashes[[language in ls for ls in found["ls"]]]
         for slot in _slots_of(own, slots):
-            table[slot, i // 64] |= np.uint64(1) << np.uint64(i % 64)
+            table[slot, i // 8] |= np.uint8(1 << i % 8)
     return LanguageFilter(languages, table)
 
 

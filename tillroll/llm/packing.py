@@ -24,7 +24,7 @@ _WIDTH = 4
 #: token with them; before any other space a text can be cut without changing its tokens.
 _UNCUTTABLE = re.compile(r"\s (?:\s|\Z)")
 #: Distinct words kept with their ids in each task.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 
 
 class WordwiseEncoder:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.session import stored
 
 #: Words handled at once in a task; a longer document is handled whole.
-WORDS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 1 << 17
 #: Rows of the sketch, and bits of the cell number in each. One bit a cell reaches the
 #: executors, so 2 * 2**27 cells make a broadcast of 32 MB, whatever the input.
 ROWS, CELL_BITS = 2, 27

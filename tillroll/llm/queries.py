@@ -12,8 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import credentials, language, packing, passages, simhash, spans
-from tillroll.session import prepare
+from tillroll.llm import (
+    credentials,
+    language,
+    neighbours,
+    packing,
+    passages,
+    personal_data,
+    pieces,
+    quality,
+    simhash,
+    spans,
+)
+from tillroll.session import prepare, stored
 
 #: Rows handed to Python at once. Documents run to over 100 KB, so that the default of
 #: 10,000 could exceed an executor's memory.
@@ -60,8 +71,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document: counts of pattern matches, and all spans."""
     docs = _documents(spark, sf_dir)
-    found = docs.select("doc_id", credentials.secrets(F.col("text"), credentials.learn(docs)).alias("found"))
-    own = F.col("found")
+    found = credentials.with_secrets(docs, credentials.learn(docs))
+    own = F.col("secrets")
     return found.select(
         "doc_id",
         *[spans.count(own, kind, with_added=False).alias(f"n_{kind}") for kind in credentials.KINDS],
@@ -74,3 +85,43 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1024 tokens."""
     pieces = packing.pack(_documents(spark, sf_dir), tokenizer_path("byte_bpe_50k.json"), length=1024)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept."""
+    docs = _documents(spark, sf_dir).select("doc_id", "text", "lang", "source")
+    counted = stored(quality.with_counts(docs).drop("text"), "quality-counts")
+    return quality.judged(counted, quality.limits(counted)).select(
+        "doc_id", *quality.COUNTS, "base_failed", "kept"
+    )
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, decoded again, as digests."""
+    found = pieces.with_pieces(_documents(spark, sf_dir), tokenizer_path("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five nearest embeddings of every fiftieth one."""
+    prepare(spark)
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), neighbours=5, tables=8, probes=20)
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts of pattern matches, and all spans."""
+    docs = _documents(spark, sf_dir)
+    found = personal_data.with_personal_data(docs, personal_data.learn(docs))
+    own = F.col("personal_data")
+    return found.select(
+        "doc_id",
+        *[spans.count(own, kind, with_added=False).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(spans.listing(own, with_added=False), 256).alias("base_sha256"),
+        spans.listing(own).alias("spans"),
+    )
