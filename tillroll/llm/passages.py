@@ -164,6 +164,15 @@ def _candidates(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInPandas(candidates, "h long, doc long, spot long")
 
 
+#: A repeated window, or with a task number, that task's first window and outer hashes.
+_LATER = ("doc", "spot", "task", "opens_h", "opens_more", "closes_h", "closes_more")
+
+
+def _rows(doc: object, spot: object, task: int = -1, opens: tuple = (0, 0), closes: tuple = (0, 0)) -> pd.DataFrame:
+    values = (doc, spot, task, *opens, *closes)
+    return pd.DataFrame(dict(zip(_LATER, values)), columns=list(_LATER)).astype("int64")
+
+
 def _later(windows: DataFrame) -> DataFrame:
     """``(doc, spot)`` of every window that has an equal one before it.
 
@@ -194,25 +203,18 @@ def _later(windows: DataFrame) -> DataFrame:
             last, first = (h[-1], more[-1]), (head_doc[-1], head_spot[-1])
             # A row stored twice gives equal rows; neither comes before the other.
             after = (doc != head_doc) | (spot != head_spot)
-            yield pd.DataFrame({"doc": doc[after], "spot": spot[after]})
+            yield _rows(doc[after], spot[after])
         if opening:
             task, h0, doc0, spot0 = opening
-            yield pd.DataFrame({
-                "doc": [doc0], "spot": [spot0], "task": [task],
-                "opens": [[h0, spot0 >> 48]], "closes": [[int(x) for x in last]],
-            })
-
-    def complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for found in compared(batches):
-            yield found.reindex(columns=["doc", "spot", "task", "opens", "closes"]).astype(
-                {"task": "Int32", "opens": object, "closes": object}
-            ).replace({"opens": {np.nan: None}, "closes": {np.nan: None}})
-
-    schema = "doc long, spot long, task int, opens array<long>, closes array<long>"
-    found = stored(ordered.mapInPandas(complete, schema), "repeated-windows")
-    before = F.lag("closes").over(Window.orderBy("task"))
-    opening = found.where("task IS NOT NULL").withColumn("before", before).where("before = opens")
-    return found.where("task IS NULL").select("doc", "spot").unionByName(opening.select("doc", "spot"))
+            yield _rows([doc0], [spot0], task, (h0, spot0 >> 48), last)
+
+    found = stored(ordered.mapInPandas(compared, ", ".join(f"{c} long" for c in _LATER)), "repeated-windows")
+    continued = Window.orderBy("task")
+    opening = found.where("task >= 0").select(
+        "doc", "spot", "opens_h", "opens_more",
+        F.lag("closes_h").over(continued).alias("h"), F.lag("closes_more").over(continued).alias("more"),
+    ).where("h = opens_h AND more = opens_more")
+    return found.where("task < 0").select("doc", "spot").unionByName(opening.select("doc", "spot"))
 
 
 def _cut(texts: pd.Series, starts: pd.Series, size: int) -> Iterator[tuple[str | None, int, int]]:
