@@ -44,7 +44,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 1024 tokens."""
-    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), length=1024)
+    return packing.pack(docs, tokenizer_path("byte_bpe_50k.tiktoken"), length=1024)
 
 
 def _length(docs: DataFrame):

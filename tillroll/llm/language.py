@@ -192,7 +192,8 @@ def predict(text: Column, model: LanguageFilter) -> Column:
         names, score = _score([t or "" for t in texts], model, false)
         return pd.DataFrame({"lang_pred": names, "score": score})
 
-    return scored(text)
+    # A filter on the result would otherwise be pushed down and score every text twice.
+    return scored.asNondeterministic()(text)
 
 
 def with_language(docs: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ state is one array of counts, and the waste stays small for any mix of lengths.
 
 from __future__ import annotations
 
-import os
+import base64
 import re
 from collections.abc import Iterator
 
@@ -20,46 +20,31 @@ from pyspark.sql import types as T
 
 END_ID = 0
 _WIDTH = 4
-#: A space whose neighbours are both white space (or the text's end) may belong to a
-#: token with them; before any other space a text can be cut without changing its tokens.
-_UNCUTTABLE = re.compile(r"\s (?:\s|\Z)")
-#: Distinct words kept with their ids in each task.
-_REMEMBERED = 200_000
+#: How the tokenizer splits a text before it merges bytes, and its one special token.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPECIAL = {"<|endoftext|>": 50256}
+#: The splitter recurses over a run of white space, so much longer runs go in parts.
+_LONG_SPACE = re.compile(r"\s{100000}(?=\s\s)")
 
 
-class WordwiseEncoder:
-    """Encodes texts as the tokenizer does, each distinct word only once.
+class Encoder:
+    """Byte-level BPE from a table of ranks. Ids come as little-endian unsigned 32-bit bytes."""
 
-    Ids come as bytes, little-endian unsigned 32-bit.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, bytes] = {}
+    def __init__(self, ranks: bytes):
+        import tiktoken
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self._encoding = tiktoken.Encoding(
+            "byte-bpe", pat_str=_PATTERN, mergeable_ranks=table, special_tokens=_SPECIAL
+        )
 
     def encode(self, text: str) -> bytes:
-        if _UNCUTTABLE.search(text):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        # Words stand for themselves after a space; the first word has none before it
-        # and is kept under a key that no word can have.
-        known = self._known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if len(known) + len(new) > _REMEMBERED:
-            known.clear()
-            new = list(dict.fromkeys(words))
-        known.update(zip(new, self._encode([f" {w}" for w in new])))
-        opening = f" {first}"
-        if opening not in known:
-            known[opening] = self._encode([first])[0]
-        return known[opening] + b"".join(map(known.__getitem__, words))
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            parts.append(text[at : run.end()])
+            at = run.end()
+        found = [self._encoding.encode_to_numpy(p, allowed_special="all") for p in (*parts, text[at:])]
+        return b"".join(ids.astype("<u4").tobytes() for ids in found)
 
 
 class Packer:
@@ -129,7 +114,7 @@ class Packer:
 
 
 def pack(
-    docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text", length: int = 1024
+    docs: DataFrame, ranks_file: str, id: str = "doc_id", text: str = "text", length: int = 1024
 ) -> DataFrame:
     """One row per piece of a document: which tokens lie where in which sequence.
 
@@ -140,13 +125,13 @@ def pack(
     table; sequence numbers are unique but not consecutive. Repeated rows are packed as
     often as they occur.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer_json = file.read()
+    with open(ranks_file, "rb") as file:
+        ranks = file.read()
     columns = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     kinds = [docs.schema[id].dataType, T.LongType(), T.LongType(), T.BinaryType(), *[T.LongType()] * 3]
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, packer = WordwiseEncoder(tokenizer_json), Packer(length)
+        encoder, packer = Encoder(ranks), Packer(length)
         base = TaskContext.get().partitionId() << 36
         end = END_ID.to_bytes(_WIDTH, "little")
 

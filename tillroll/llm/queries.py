@@ -83,7 +83,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1024 tokens."""
-    pieces = packing.pack(_documents(spark, sf_dir), tokenizer_path("byte_bpe_50k.json"), length=1024)
+    pieces = packing.pack(_documents(spark, sf_dir), tokenizer_path("byte_bpe_50k.tiktoken"), length=1024)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
