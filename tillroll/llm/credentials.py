@@ -249,10 +249,10 @@ def with_secrets(docs: DataFrame, formats: CredentialFormats, text: str = "text"
         return pd.DataFrame(rows, columns=["secrets", "masked"])
 
     return (
-        docs.withColumn("_scanned", scanned(F.col(text)))
+        docs.withColumn("_tillroll_scanned", scanned(F.col(text)))
         .withColumns({
-            "secrets": F.col("_scanned.secrets"),
-            "masked": F.coalesce("_scanned.masked", F.col(text)),
+            "secrets": F.col("_tillroll_scanned.secrets"),
+            "masked": F.coalesce("_tillroll_scanned.masked", F.col(text)),
         })
-        .drop("_scanned")
+        .drop("_tillroll_scanned")
     )

@@ -199,7 +199,7 @@ def predict(text: Column, model: LanguageFilter) -> Column:
 def with_language(docs: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
     """The rows with ``lang_pred`` and ``score``; columns of these names are replaced."""
     return (
-        docs.withColumn("_found_language", predict(F.col(text), model))
-        .withColumns({c: F.col("_found_language")[c] for c in ("lang_pred", "score")})
-        .drop("_found_language")
+        docs.withColumn("_tillroll_found_language", predict(F.col(text), model))
+        .withColumns({c: F.col("_tillroll_found_language")[c] for c in ("lang_pred", "score")})
+        .drop("_tillroll_found_language")
     )

@@ -249,21 +249,21 @@ def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", win
     texts = docs.select(doc.alias("doc"), mark.alias("mark"), F.col(text).alias("text"))
     later = _later(_candidates(texts, window))
     starts = later.groupBy(
-        F.col("doc").alias("_at_doc"), F.expr("shiftright(spot, 32) & 65535").alias("_at_mark")
-    ).agg(F.collect_list(F.expr("int(spot & 4294967295L)")).alias("_starts"))
+        F.col("doc").alias("_tillroll_at_doc"), F.expr("shiftright(spot, 32) & 65535").alias("_tillroll_at_mark")
+    ).agg(F.collect_list(F.expr("int(spot & 4294967295L)")).alias("_tillroll_starts"))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(_cut(texts, starts, window), columns=["text", "n_words", "n_removed"])
 
     def part(name: str) -> Column:
-        return F.col("_cut")[name]
+        return F.col("_tillroll_cut")[name]
 
-    found = docs.withColumns({"_doc": doc, "_mark": mark}).join(
-        starts, (F.col("_doc") == F.col("_at_doc")) & (F.col("_mark") == F.col("_at_mark")), "left"
+    found = docs.withColumns({"_tillroll_doc": doc, "_tillroll_mark": mark}).join(
+        starts, (F.col("_tillroll_doc") == F.col("_tillroll_at_doc")) & (F.col("_tillroll_mark") == F.col("_tillroll_at_mark")), "left"
     )
     return (
-        found.withColumn("_cut", cut(F.col(text), F.col("_starts")))
+        found.withColumn("_tillroll_cut", cut(F.col(text), F.col("_tillroll_starts")))
         .withColumns({text: part("text"), "n_words": part("n_words"), "n_removed": part("n_removed")})
-        .drop("_doc", "_mark", "_at_doc", "_at_mark", "_starts", "_cut")
+        .drop("_tillroll_doc", "_tillroll_mark", "_tillroll_at_doc", "_tillroll_at_mark", "_tillroll_starts", "_tillroll_cut")
     )

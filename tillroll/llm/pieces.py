@@ -68,10 +68,10 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataFra
         return pd.DataFrame([held[0].convert(t or "") for t in texts], columns=["ids", "decoded"])
 
     def part(name: str) -> Column:
-        return F.col("_converted")[name]
+        return F.col("_tillroll_converted")[name]
 
     return (
-        docs.withColumn("_converted", converted(F.col(text)))
+        docs.withColumn("_tillroll_converted", converted(F.col(text)))
         .withColumns({"ids": part("ids"), "decoded": part("decoded")})
-        .drop("_converted")
+        .drop("_tillroll_converted")
     )

@@ -62,9 +62,9 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         return pd.DataFrame([_measure(t or "") for t in texts], columns=list(COUNTS))
 
     return (
-        docs.withColumn("_counts", counted(F.col(text)))
-        .withColumns({c: F.col("_counts")[c] for c in COUNTS})
-        .drop("_counts")
+        docs.withColumn("_tillroll_counts", counted(F.col(text)))
+        .withColumns({c: F.col("_tillroll_counts")[c] for c in COUNTS})
+        .drop("_tillroll_counts")
     )
 
 
@@ -111,10 +111,10 @@ def judged(counted: DataFrame, accepted: DataFrame, lang: str = "lang", source:
     A document is kept if it passes the fixed rules and each measure lies within the
     limits of its language and source; a group without limits has no further rule.
     """
-    bounds = accepted.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    same = counted[lang].eqNullSafe(F.col("_lang")) & counted[source].eqNullSafe(F.col("_source"))
+    bounds = accepted.withColumnsRenamed({"lang": "_tillroll_lang", "source": "_tillroll_source"})
+    same = counted[lang].eqNullSafe(F.col("_tillroll_lang")) & counted[source].eqNullSafe(F.col("_tillroll_source"))
     within = F.lit(True)
     for m, value in _measures().items():
         within &= F.coalesce(value.between(F.col(f"least_{m}"), F.col(f"most_{m}")), F.lit(True))
     found = counted.join(bounds, same, "left").withColumns({"base_failed": base_failed(), "kept": ~base_failed() & within})
-    return found.drop("_lang", "_source", *[f"{e}_{m}" for e in ("least", "most") for m in MEASURES])
+    return found.drop("_tillroll_lang", "_tillroll_source", *[f"{e}_{m}" for e in ("least", "most") for m in MEASURES])

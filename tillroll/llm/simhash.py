@@ -70,7 +70,8 @@ def _refined(rows: DataFrame, crowded: DataFrame | None, probing: bool) -> DataF
     quarters = []
     for i, quarter in enumerate(("_other & 65535L", "shiftrightunsigned(_other, 16)")):
         near = F.concat(F.array(F.expr(quarter)), _around(f"({quarter})", 16)) if probing else F.array(F.expr(quarter))
-        quarters.append(F.transform(near, lambda x, i=i: x + ((i + 1) << 16)))
+        number = F.lit((i + 1) << 16)
+        quarters.append(F.transform(near, lambda x: x + number))
     subs = F.when(F.col("_crowded"), F.concat(*quarters)).otherwise(F.array(F.lit(0).cast("long")))
     return (
         rows.join(crowded, "key", "left").withColumn("_other", other)

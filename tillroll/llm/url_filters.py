@@ -67,16 +67,16 @@ def judged(captures: DataFrame, changes: DataFrame, url: str = "url", fetched_at
         .join(listed, "host")
         .where("t >= valid_from AND (valid_to IS NULL OR t < valid_to) AND startswith(path, prefix)")
         .groupBy("u", "t")
-        .agg(F.min_by(F.struct("rule", "list_name"), F.struct(-F.length("rule"), "rule", "list_name")).alias("match"))
-        .select(F.col("u").alias("_u"), F.col("t").alias("_t"), "match")
+        .agg(F.min_by(F.struct("rule", "list_name"), F.struct(-F.length("rule"), "rule", "list_name")).alias("_tillroll_match"))
+        .select(F.col("u").alias("_tillroll_u"), F.col("t").alias("_tillroll_t"), "_tillroll_match")
     )
-    same = (F.col(url) == F.col("_u")) & (F.col(fetched_at) == F.col("_t"))
+    same = (F.col(url) == F.col("_tillroll_u")) & (F.col(fetched_at) == F.col("_tillroll_t"))
     return (
         captures.join(found, same, "left")
         .withColumns({
-            "blocked": F.col("match").isNotNull(),
-            "matched_rule": F.col("match.rule"),
-            "matched_list": F.col("match.list_name"),
+            "blocked": F.col("_tillroll_match").isNotNull(),
+            "matched_rule": F.col("_tillroll_match.rule"),
+            "matched_list": F.col("_tillroll_match.list_name"),
         })
-        .drop("_u", "_t", "match")
+        .drop("_tillroll_u", "_tillroll_t", "_tillroll_match")
     )
