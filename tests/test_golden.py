@@ -161,6 +161,15 @@ def test_mann_whitney(spark):
     assert got["conclusion"] == "FAIL TO REJECT H₀"
 
 
+def test_mann_whitney_without_a_second_market_or_order(spark):
+    schema = "invoice_no string, country string, market string, basket_value decimal(38,4)"
+    home = [(f"h{i}", "United Kingdom", "home", Decimal(i)) for i in range(4)]
+    tied = [(f"t{i}", "France", ("home", "international")[i % 2], Decimal(5)) for i in range(6)]
+    for rows in (home, tied):
+        got = market.mann_whitney(spark.createDataFrame(rows, schema)).first()
+        assert got["p_value"] is None and got["conclusion"] == "FAIL TO REJECT H₀"
+
+
 def test_erfc_matches_math(spark):
     from tillroll.functions.stats import erfc
 

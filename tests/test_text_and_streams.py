@@ -47,6 +47,14 @@ def test_scan_parses_and_quarantines(spark):
     }
 
 
+def test_a_trailing_line_break_is_no_number(spark):
+    # Made-up rows whose fields end in a line break.
+    row = ["5001", "100A", "MUG", "6", "2023-05-13 11:20:00", "2.55", "7.0", "Spain"]
+    rows = [tuple(v + "\n" if i == at else v for i, v in enumerate(row)) for at in (3, 4, 5, 6)]
+    result = text.scan_landed(_landed(spark, rows))
+    assert result.lines.count() == 0 and result.quarantine.count() == 4
+
+
 def test_csv_round_trip_keeps_text(spark):
     out = tempfile.mkdtemp(prefix="tillroll-csv-")
     # Made-up lines with delimiters, quotes, line breaks, spaces and accents.

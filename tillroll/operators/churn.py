@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import row_number, row_number_within, running_total, running_totals
@@ -95,9 +95,11 @@ def train_churn_model(
     subsample: float = 0.8,
     seed: int = 42,
     max_bins: int = 128,
+    scaling: Row | None = None,
 ) -> ChurnModel:
     """Gradient-boosted trees on features standardised with the training rows'
-    mean and population deviation (frozen into the pipeline).
+    mean and population deviation (frozen into the pipeline), or with ``scaling``,
+    the statistics of a larger set that the rows were drawn from.
 
     Boosting lineage is checkpointed every ten trees to the session's shared
     checkpoint folder, so a lost executor does not replay every tree.
@@ -107,7 +109,7 @@ def train_churn_model(
     checkpoint_dir(train.sparkSession)
     data = train.select(*cols, F.col(label).cast("double").alias(label))
     data = data.repartition(fit_partitions(data)).persist()
-    stats = scaler_stats(data, cols).first()
+    stats = scaling or scaler_stats(data, cols).first()
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol=label,
@@ -303,16 +305,18 @@ def cross_validated_auc(
     """Mean and population deviation of the fold AUCs, 4 places.
 
     For each fold the classifier is trained on the other folds and scored on
-    it; the fold AUCs are gathered as five numbers."""
+    it; the fold AUCs are gathered as five numbers. Features are standardised
+    once, over the rows of all folds."""
     data = features.join(folds.select("customer_id", "fold"), "customer_id").persist()
     spark = features.sparkSession
     aucs = []
     try:
         n_folds = data.agg(F.max("fold")).first()[0] + 1
+        scaling = scaler_stats(data, list(feature_cols)).first()
         for f in range(n_folds):
             train = data.where(F.col("fold") != f)
             test = data.where(F.col("fold") == f)
-            model = train_churn_model(train, feature_cols, label, trees=trees, **params)
+            model = train_churn_model(train, feature_cols, label, trees=trees, scaling=scaling, **params)
             scored = model.score(test.select("customer_id", *feature_cols, label))
             aucs.append((f, auc_value(scored, label, "churn_probability")))
     finally:

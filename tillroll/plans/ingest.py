@@ -59,10 +59,13 @@ WHERE (q IS NULL OR qv IS NOT NULL) AND (p IS NULL OR pv IS NOT NULL)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported text lines parsed into typed lines; unparseable rows are set
-    aside (see :func:`tillroll.sources.text.scan_landed`)."""
+    """Exported text lines parsed into typed lines. Rows that do not parse are stored
+    with their failing columns in the shared folder, under ``landed-quarantine``."""
     session.prepare(spark)
-    return text.scan_landed(tables.landed_lines(spark, data_dir)).lines
+    scan = text.scan_landed(tables.landed_lines(spark, data_dir))
+    target = session.shared_path(spark, "tillroll", f"landed-quarantine-{_tag(data_dir)}")
+    scan.quarantine.write.mode("overwrite").parquet(target)
+    return scan.lines
 
 
 def load_or_materialize(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:

@@ -37,14 +37,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get(CHECKPOINT_KEY, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tillroll-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared checkpoint folder, for tables a job stores."""
-    root = checkpoint_dir(spark).rstrip("/")
+    """A path below the shared folder, for tables a job stores.
+
+    Later sessions with the same ``spark.checkpoint.dir`` get the same path; the folder
+    that Spark itself makes there for its checkpoints is new in each session.
+    """
+    root = (spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or checkpoint_dir(spark)).rstrip("/")
     return "/".join([root, *parts])
 
 
