@@ -130,6 +130,30 @@ def test_streams_resume_without_loss_or_double_counting(spark, sf0001):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_stream_keeps_lines_far_behind_and_drops_their_repeats(spark):
+    # Made-up lines: the second file holds one nine days behind, one without an arrival
+    # time, and a repeat of each line of the first file.
+    def line(number, day):
+        received = dt.datetime(2023, 3, day, 9, 0) if day else None
+        return (number, "A", None, 2, dt.datetime(2023, 3, 1, 8, 0), Decimal("1.5000"), None, "France", received)
+
+    root = tempfile.mkdtemp(prefix="tillroll-late-")
+    first = [line("1", 20), line("2", 2), line("3", None)]
+    for name, rows in (("a", first), ("b", [*first, line("4", 11), line("5", None)])):
+        spark.createDataFrame(rows, STORED_LINE_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/arrival={name}")
+        streams.start_distinct_lines(spark, f"{root}/landing", f"{root}/table", f"{root}/ck1").awaitTermination()
+        streams.start_daily_sales(spark, f"{root}/landing", f"{root}/daily", f"{root}/ck2").awaitTermination()
+    stored = streams.read_distinct_lines(spark, f"{root}/table")
+    assert sorted(r["invoice_no"] for r in stored.collect()) == ["1", "2", "3", "4", "5"]
+    # A batch that runs again replaces what it wrote.
+    again = spark.createDataFrame([*first, line("4", 11), line("5", None)], STORED_LINE_SCHEMA)
+    assert streams.add_new_lines(again, 1, f"{root}/table").count() == 2
+    assert streams.read_distinct_lines(spark, f"{root}/table").count() == 5
+    [day] = streams.read_daily_sales(spark, f"{root}/daily").collect()
+    # Without an arrival time a line is neither timely nor late.
+    assert (day["lines"], day["late_lines"]) == (1, 2)
+
+
 def test_exported_csv_is_read_as_text_then_parsed(spark, tmp_path):
     # Made-up export with a quoted comma, a blank customer and a hand-edited price.
     path = tmp_path / "export.csv"

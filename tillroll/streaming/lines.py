@@ -1,27 +1,32 @@
 """Structured Streaming over arriving invoice lines.
 
-Lines arrive roughly in ``received_ts`` order. Exact repeats are dropped with a
-watermark on ``received_ts``: a repeat carries its original's arrival time, so
-it either meets the original's state or is older than the watermark and is
-dropped as late, and state for old arrival times is evicted. Daily sales per
-country are kept up to date in update mode; lines received more than a week
+An exact repeat carries its original's arrival time. So each batch is compared with the
+stored lines of the same arrival dates, however old, and only lines not stored yet are
+added: no line is ever too late, and no state grows with the stream. Daily sales per
+country add up the figures of each batch's new lines; lines received more than a week
 after their invoice time are counted apart rather than added to revenue.
 
-Both jobs keep their progress in a checkpoint folder, so a restart resumes
-from the last committed batch without loss or double counting.
+Both jobs keep their progress in a checkpoint folder, and each batch writes a folder of
+its own, which a repeated batch replaces. So a restart resumes without loss or double
+counting.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schema import MONEY, PRICE, STORED_LINE_COLUMNS, STORED_LINE_SCHEMA
 
-DEDUP_WATERMARK = "1 day"
 LATE_AFTER_DAYS = 7
 
+_LEDGER_SCHEMA = T.StructType(
+    [*STORED_LINE_SCHEMA.fields, T.StructField("batch", T.LongType()), T.StructField("arrival_date", T.DateType())]
+)
+_DAILY_SCHEMA = f"ds date, country string, revenue {MONEY.simpleString()}, lines long, late_lines long, batch long"
+
 
 def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Invoice lines arriving as Parquet files in ``source_dir``, oldest first."""
@@ -33,20 +38,32 @@ def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     )
 
 
-def distinct_lines(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Exact repeats removed across batches, with state bounded by the watermark.
+def _ledger(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(table_dir)
+
+
+def add_new_lines(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Store the lines of a batch that no other batch has stored, each once, and return them.
 
-    Event time must be a zoned timestamp, so arrival time is taken as one (the
-    session runs in UTC, so the wall-clock value is unchanged) and kept among
-    the keys; it is a function of ``received_ts`` and changes no grouping.
+    Only the stored partitions of the batch's own arrival dates are read.
     """
-    arrival = F.col("received_ts").cast("timestamp")
-    return (
-        stream.withColumn("_arrival", arrival)
-        .withWatermark("_arrival", watermark)
-        .dropDuplicates([*STORED_LINE_COLUMNS, "_arrival"])
-        .drop("_arrival")
+    spark = batch.sparkSession
+    arrived = batch.select(*STORED_LINE_COLUMNS).distinct().withColumn("arrival_date", F.to_date("received_ts"))
+    if batch_id > 0:
+        # At most one value a calendar day.
+        dates = [r[0] for r in arrived.select("arrival_date").distinct().collect()]
+        same_dates = F.col("arrival_date").isin([d for d in dates if d is not None])
+        if None in dates:
+            same_dates = F.coalesce(same_dates, F.lit(True))
+        stored = _ledger(spark, table_dir).where((F.col("batch") < batch_id) & same_dates)
+        stored = stored.select([F.col(c).alias(f"_stored_{c}") for c in STORED_LINE_COLUMNS])
+        same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in STORED_LINE_COLUMNS]
+        arrived = arrived.join(stored, same, "left_anti")
+    # Rebalancing gives each date few files, and splits a date too large for one task.
+    arrived.hint("rebalance", "arrival_date").write.mode("overwrite").partitionBy("arrival_date").parquet(
+        f"{table_dir}/batch={batch_id}"
     )
+    return _ledger(spark, table_dir).where(F.col("batch") == batch_id).select(*STORED_LINE_COLUMNS)
 
 
 def is_sale_line(min_price: float = 0.01):
@@ -57,10 +74,10 @@ def is_sale_line(min_price: float = 0.01):
     )
 
 
-def daily_sales(stream: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+def daily_sales(distinct_lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per (invoice date, country): revenue and count of timely sale lines and
     the count of late ones. A null country is its own group."""
-    sales = distinct_lines(stream).where(is_sale_line())
+    sales = distinct_lines.where(is_sale_line())
     late = F.col("received_ts") > F.col("invoice_ts") + F.expr(f"INTERVAL {late_after_days} DAYS")
     value = (F.col("quantity") * F.col("unit_price")).cast(MONEY)
     return sales.groupBy(F.to_date("invoice_ts").alias("ds"), "country").agg(
@@ -73,57 +90,45 @@ def daily_sales(stream: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Da
 def start_distinct_lines(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, files_per_batch: int = 1
 ) -> StreamingQuery:
-    """Append distinct lines to a Parquet table. The file sink's own log makes
-    each batch appear exactly once, also after a restart."""
-    stream = read_line_stream(spark, source_dir, files_per_batch)
-    return (
-        distinct_lines(stream)
-        .writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Append the distinct lines among those arrived to a Parquet table."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_new_lines(batch, batch_id, table_dir)
+
+    return _start(read_line_stream(spark, source_dir, files_per_batch), add, checkpoint)
 
 
 def read_distinct_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(STORED_LINE_SCHEMA).parquet(table_dir)
+    return _ledger(spark, table_dir).select(*STORED_LINE_COLUMNS)
 
 
 def start_daily_sales(
     spark: SparkSession, source_dir: str, result_dir: str, checkpoint: str, files_per_batch: int = 1
 ) -> StreamingQuery:
-    """Keep daily sales up to date: each batch's changed groups are appended to
-    ``result_dir`` tagged with the batch id; the current table is the latest
-    version of each group. A replayed batch writes the same rows again under
-    the same id, which the reader collapses."""
-    stream = read_line_stream(spark, source_dir, files_per_batch)
+    """Keep daily sales up to date: each batch adds the figures of its new lines. The
+    lines met so far are kept beside them, below ``result_dir``."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(result_dir)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = add_new_lines(batch, batch_id, f"{result_dir}/lines")
+        daily_sales(new).write.mode("overwrite").parquet(f"{result_dir}/daily/batch={batch_id}")
 
-    return (
-        daily_sales(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(read_line_stream(spark, source_dir, files_per_batch), add, checkpoint)
 
 
 def read_daily_sales(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The current daily sales table: for each (ds, country) the row of the
-    latest batch. Grouped per key, so no key's history meets in one task."""
-    versions = spark.read.parquet(result_dir)
-    latest = versions.groupBy("ds", "country").agg(
-        F.max_by(F.struct("revenue", "lines", "late_lines"), F.col("batch_id")).alias("_row")
+    """The current daily sales: the sum of what each batch added."""
+    added = spark.read.schema(_DAILY_SCHEMA).parquet(f"{result_dir}/daily")
+    return added.groupBy("ds", "country").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("lines").alias("lines"),
+        F.sum("late_lines").alias("late_lines"),
     )
-    return latest.select(
-        "ds",
-        "country",
-        F.col("_row.revenue").cast(MONEY).alias("revenue"),
-        F.col("_row.lines").alias("lines"),
-        F.col("_row.late_lines").alias("late_lines"),
+
+
+def _start(stream: DataFrame, add, checkpoint: str) -> StreamingQuery:
+    return (
+        stream.writeStream.foreachBatch(add)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
