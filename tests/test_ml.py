@@ -101,11 +101,37 @@ def test_roc_curve_ends_at_one(spark):
     assert all(a["fpr"] <= b["fpr"] and a["tpr"] <= b["tpr"] for a, b in zip(pts, pts[1:]))
 
 
-def test_sampled_silhouette_is_close_to_exact(blobs):
-    points = blobs.withColumn("cluster", F.col("truth"))
-    exact = segmentation.silhouette(points).first()["silhouette"]
-    sampled = segmentation.silhouette(points, anchors=60).first()["silhouette"]
-    assert abs(sampled - exact) <= 0.03 * abs(exact)
+def test_silhouette_of_overlapping_clusters_is_close_to_exact(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(0, 1, (6000, 3))
+    x[:, 1] = np.round(x[:, 1], 1)  # ties, as in counts of invoices
+    labels = np.digitize(x.sum(1) + rng.normal(0, 0.5, len(x)), [-1.5, 0.0, 1.5])
+    sums = np.zeros((len(x), 4))
+    for start in range(0, len(x), 500):
+        apart = np.sqrt(((x[start : start + 500, None] - x[None]) ** 2).sum(2))
+        sums[start : start + 500] = apart @ np.eye(4)[labels]
+    sizes = np.bincount(labels)
+    rows = np.arange(len(x))
+    own = sums[rows, labels] / (sizes[labels] - 1)
+    means = sums / sizes
+    means[rows, labels] = np.inf
+    other = means.min(1)
+    exact = ((other - own) / np.maximum(own, other)).mean()
+
+    table = [(i, int(c), *map(float, p)) for i, (c, p) in enumerate(zip(labels, x))]
+    points = spark.createDataFrame(table, ["customer_id", "cluster", *segmentation.Z_COLUMNS])
+    got = segmentation.silhouette(points).first()
+    assert got["clusters"] == 4
+    assert got["silhouette"] == pytest.approx(exact, rel=0.03)
+
+
+def test_silhouette_of_odd_clusterings(spark):
+    columns = "cluster int, x double"
+    one_cluster = spark.createDataFrame([(0, 1.0), (0, 2.0)], columns)
+    same_place = spark.createDataFrame([(0, 1.0), (0, 1.0), (1, 1.0), (1, 1.0)], columns)
+    assert segmentation.silhouette(one_cluster, ["x"]).first()["silhouette"] == 0
+    assert segmentation.silhouette(same_place, ["x"]).first()["silhouette"] == 0
+    assert segmentation.silhouette(one_cluster.limit(0), ["x"]).first()["silhouette"] is None
 
 
 def test_saved_segmentation_model_scores_the_same(spark, blobs, tmp_path):

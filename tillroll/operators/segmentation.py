@@ -151,61 +151,66 @@ def centroid_distances(assigned: DataFrame, features: Sequence[str] = Z_COLUMNS)
 # ---------------------------------------------------------------- silhouette
 
 
-def silhouette_values(
-    points: DataFrame,
-    features: Sequence[str] = Z_COLUMNS,
-    cluster: str = "cluster",
-    anchors: int = 5000,
-    id_col: str = "customer_id",
-) -> DataFrame:
-    """Silhouette value of each anchor point on true Euclidean distance.
+def _cells(points: DataFrame, features: Sequence[str], cluster: str, parts: int) -> DataFrame:
+    """Points of one cluster in one cell of a grid: their number, mean and spread."""
+    points = freeze(points.select(F.col(cluster).alias("_c"), *features))
+    bounds = points.agg(
+        *[F.min(f).alias(f"_lo_{f}") for f in features], *[F.max(f).alias(f"_hi_{f}") for f in features]
+    )
 
-    s = (b - a) / max(a, b), where a is the mean distance to the rest of the
-    point's cluster and b the smallest mean distance to another cluster; a
-    singleton, or a = b = 0, scores 0.
+    def part(f: str) -> Column:
+        share = F.try_divide(F.col(f) - F.col(f"_lo_{f}"), F.col(f"_hi_{f}") - F.col(f"_lo_{f}"))
+        return F.least(F.floor(F.coalesce(share, F.lit(0.0)) * parts), F.lit(parts - 1))
 
-    When there are at most ``anchors`` points every point is an anchor and the
-    result is exact. Beyond that the anchors are the points with the smallest
-    hash of their id, a fixed-size hash sample, and each anchor is still
-    compared with every point; the cost grows linearly with the customers and
-    the anchor table, bounded by ``anchors`` rows, is broadcast.
-    """
-    pts = points.select(F.col(id_col).alias("_id"), F.col(cluster).alias("_c"), *features)
-    chosen = (
-        pts.orderBy(F.xxhash64("_id"), "_id")
-        .limit(anchors)
-        .select(
-            F.col("_id").alias("_aid"),
-            F.col("_c").alias("_ac"),
-            *[F.col(c).alias(f"_a_{c}") for c in features],
+    return (
+        points.crossJoin(F.broadcast(bounds))
+        .groupBy("_c", *[part(f).alias(f"_part_{f}") for f in features])
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            sum(F.var_pop(f) for f in features).alias("_var"),
+            *[F.avg(f).alias(f"_m_{f}") for f in features],
         )
+        .withColumn("_cell", F.struct("_c", *[f"_part_{f}" for f in features]))
     )
-    pairs = pts.crossJoin(F.broadcast(chosen))
-    dist = F.sqrt(sum((F.col(c) - F.col(f"_a_{c}")) ** 2 for c in features))
-    per_cluster = pairs.groupBy("_aid", "_ac", "_c").agg(
-        F.sum(dist).alias("_sum"), F.count(F.lit(1)).alias("_n")
+
+
+def silhouette(
+    points: DataFrame, features: Sequence[str] = Z_COLUMNS, cluster: str = "cluster", parts: int = 32
+) -> DataFrame:
+    """One row: number of clusters and mean silhouette on true Euclidean distance.
+
+    s = (b - a) / max(a, b), where a is the mean distance to the rest of the point's
+    cluster and b the smallest mean distance to another cluster; a singleton, or
+    a = b = 0, scores 0.
+
+    Every point counts. Each feature's range is cut into ``parts`` equal parts, and the
+    points of a cluster that share a cell are scored together, at their mean; a distance
+    between cells adds their spread. Cells of one point are exact. There are at most
+    ``parts ** len(features)`` cells a cluster however many points there are, and only
+    this bounded table is broadcast and compared with itself.
+    """
+    cells = freeze(_cells(points, features, cluster, parts))
+    other = cells.select([F.col(c).alias(f"_other{c}") for c in cells.columns])
+    pairs = cells.crossJoin(F.broadcast(other))
+    apart = sum((F.col(f"_m_{f}") - F.col(f"_other_m_{f}")) ** 2 for f in features)
+    between = F.col("_other_n") * F.sqrt(apart + F.col("_var") + F.col("_other_var"))
+    # A point meets the other _n - 1 of its own cell, each 2 var n / (n - 1) away, squared.
+    within = F.sqrt(2 * F.col("_var") * F.col("_n") * (F.col("_n") - 1))
+    per_cluster = pairs.groupBy("_cell", "_c", "_n", "_other_c").agg(
+        F.sum(F.when(F.col("_cell") == F.col("_other_cell"), within).otherwise(between)).alias("_sum"),
+        F.sum("_other_n").alias("_size"),
     )
-    own = F.col("_c") == F.col("_ac")
-    per_anchor = per_cluster.groupBy("_aid", "_ac").agg(
-        F.max(F.when(own, F.col("_n"))).alias("_own_n"),
-        F.max(F.when(own, F.col("_sum"))).alias("_own_sum"),
-        F.min(F.when(~own, F.col("_sum") / F.col("_n"))).alias("_b"),
+    own = F.col("_c") == F.col("_other_c")
+    scored = per_cluster.groupBy("_cell", "_c", "_n").agg(
+        F.max(F.when(own, F.try_divide(F.col("_sum"), F.col("_size") - 1))).alias("_a"),
+        F.min(F.when(~own, F.col("_sum") / F.col("_size"))).alias("_b"),
     )
-    a = F.col("_own_sum") / (F.col("_own_n") - 1)
-    b = F.col("_b")
-    s = (
-        F.when((F.col("_own_n") <= 1) | b.isNull(), F.lit(0.0))
-        .when((a == 0) & (b == 0), F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
+    a, b = F.col("_a"), F.col("_b")
+    s = F.when(a.isNull() | b.isNull(), 0.0).otherwise(F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
+    return scored.agg(
+        F.count_distinct("_c").cast("int").alias("clusters"),
+        F.try_divide(F.sum(s * F.col("_n")), F.sum("_n")).alias("silhouette"),
     )
-    return per_anchor.select(F.col("_aid").alias(id_col), F.col("_ac").alias(cluster), s.alias("silhouette"))
-
-
-def silhouette(points: DataFrame, features: Sequence[str] = Z_COLUMNS, cluster: str = "cluster", anchors: int = 5000) -> DataFrame:
-    """One row: number of clusters and mean silhouette."""
-    values = silhouette_values(points, features, cluster, anchors)
-    clusters = points.agg(F.count_distinct(cluster).cast("int").alias("clusters"))
-    return clusters.crossJoin(values.agg(F.avg("silhouette").alias("silhouette")))
 
 
 def choose_k(sweep: DataFrame, fallback: int = 4, max_k: int = 6) -> DataFrame:
@@ -227,7 +232,6 @@ def k_sweep(
     starts: int = 10,
     max_iter: int = 300,
     seed: int = 42,
-    anchors: int = 5000,
 ) -> DataFrame:
     """Inertia and silhouette of the best k-means fit for each k."""
     spark = scaled.sparkSession
@@ -237,7 +241,7 @@ def k_sweep(
     for k in ks:
         fit = kmeans_clusters(scaled, k=k, starts=starts, seed=seed, max_iter=max_iter)
         points = fit.assignments.join(scaled, "customer_id")
-        sil = silhouette_values(points, anchors=anchors).agg(F.avg("silhouette")).first()[0]
+        sil = silhouette(points).first()["silhouette"]
         rows.append((int(k), float(fit.inertia), float(sil) if sil is not None else None))
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 
