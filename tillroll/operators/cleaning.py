@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import MONEY, PRICE, STORED_LINE_COLUMNS
 from tillroll.functions.quantiles import bounded_quantiles
-from tillroll.session import freeze
+from tillroll.session import stored
 
 
 def pct_rounded(num: Column, den: Column, places: int = 2) -> Column:
@@ -225,15 +225,15 @@ def clean(
     """Cleaning chain from raw lines to sales and identified sales.
 
     The distinct, tagged lines feed the returns, the price fence, the
-    description counts and the sales, so by default they are frozen to the
-    shared checkpoint folder once (one repeat-removal shuffle) and every
-    branch reads the stored copy; the rest stays lazy.
+    description counts and the sales, so by default they are stored once as
+    Parquet (one repeat-removal shuffle) and every branch reads the columns it
+    needs from there; the rest stays lazy.
     """
     lines = lines.select(*STORED_LINE_COLUMNS)
     distinct = dedup_rows(lines)
     tagged = split_returns(distinct)
     if store_distinct:
-        tagged = freeze(tagged)
+        tagged = stored(tagged, "distinct-lines")
         distinct = tagged.drop("is_return")
     priced = filter_price(filter_quantity(sales_of(tagged)), min_price)
     fence = price_fence(priced, price_multiplier)
@@ -252,15 +252,20 @@ def clean(
 
 
 def cleaning_audit(
-    lines: DataFrame, min_price: float = 0.01, price_multiplier: float = 5.0
+    lines: DataFrame,
+    min_price: float = 0.01,
+    price_multiplier: float = 5.0,
+    tables: CleanedTables | None = None,
 ) -> DataFrame:
     """One row counting what each cleaning step removed, capped, filled or flagged.
 
+    ``tables`` are the cleaned ``lines`` where they exist already.
+
     Counts come from single aggregates over the raw lines, the stored distinct
     lines, the priced lines and the sales, each a one-row table.
     """
     lines = lines.select(*STORED_LINE_COLUMNS)
-    t = clean(lines, min_price, price_multiplier)
+    t = tables or clean(lines, min_price, price_multiplier)
     raw = lines.agg(F.count(F.lit(1)).cast("long").alias("raw_rows"))
     positive = F.col("quantity") > 0
     price_ok = F.col("unit_price") >= F.lit(min_price).cast(PRICE)

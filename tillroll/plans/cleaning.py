@@ -7,6 +7,8 @@ raw tables; the test-suite runs them in DuckDB and compares.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import session
@@ -20,8 +22,27 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.invoice_lines(spark, data_dir)
 
 
+#: The cleaned tables of this process, by application and state of the source table.
+_cleaned: dict[tuple, tuple[ops.CleanedTables, list[str]]] = {}
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> ops.CleanedTables:
-    return ops.clean(_lines(spark, data_dir))
+    """The cleaned tables of ``data_dir``, stored as Parquet by the first query that needs
+    them and read by every later one of the same Spark application.
+
+    They are built anew when the source table's time, size or number of files changes, or
+    when the stored copies are gone.
+    """
+    lines = _lines(spark, data_dir)
+    source = session.file_state(spark, tables.table_path(data_dir, "invoice_lines"))
+    key = (spark.sparkContext.applicationId, data_dir, source)
+    known, files = _cleaned.get(key, (None, []))
+    if known is None or not all(session.file_state(spark, f) for f in files):
+        known = ops.clean(lines)
+        sales = session.stored(known.sales, "sales")
+        known = replace(known, sales=sales, identified=ops.identified_sales(sales))
+        _cleaned[key] = known, [t.inputFiles()[0] for t in (known.tagged, sales) if t.inputFiles()]
+    return known
 
 
 # ---------------------------------------------------------------- profiling
@@ -205,4 +226,4 @@ CROSS JOIN (SELECT CAST(count(*) AS BIGINT) AS sales_rows,
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of counts for every cleaning step."""
-    return ops.cleaning_audit(_lines(spark, data_dir))
+    return ops.cleaning_audit(_lines(spark, data_dir), tables=cleaned(spark, data_dir))

@@ -84,6 +84,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def file_state(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Time of change, size in bytes and number of files of a file or folder; None if
+    there is none."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return None
+    summary = files.getContentSummary(target)
+    return files.getFileStatus(target).getModificationTime(), summary.getLength(), summary.getFileCount()
+
+
 def pickle_by_value(module_name: str) -> None:
     """Ship a module's functions to Python workers by value.
 
