@@ -170,7 +170,8 @@ def _cells(points: DataFrame, features: Sequence[str], cluster: str, parts: int)
             sum(F.var_pop(f) for f in features).alias("_var"),
             *[F.avg(f).alias(f"_m_{f}") for f in features],
         )
-        .withColumn("_cell", F.struct("_c", *[f"_part_{f}" for f in features]))
+        .repartition(points.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("_cell", F.monotonically_increasing_id())
     )
 
 
