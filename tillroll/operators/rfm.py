@@ -30,7 +30,7 @@ def snapshot_frame(identified: DataFrame, snapshot: dt.datetime | None = None) -
     if snapshot is None:
         return default_snapshot(identified)
     spark = identified.sparkSession
-    return spark.range(1).select(F.lit(snapshot).cast("timestamp_ntz").alias("snapshot"))
+    return spark.range(1).select(F.lit(str(snapshot)).cast("timestamp_ntz").alias("snapshot"))
 
 
 def customer_activity(identified: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ on MLlib's cluster numbering.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,6 +19,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators import rfm
 from tillroll.schema import MONEY
 from tillroll.session import fit_partitions, freeze
 
@@ -151,20 +153,28 @@ def centroid_distances(assigned: DataFrame, features: Sequence[str] = Z_COLUMNS)
 # ---------------------------------------------------------------- silhouette
 
 
-def _cells(points: DataFrame, features: Sequence[str], cluster: str, parts: int) -> DataFrame:
-    """Points of one cluster in one cell of a grid: their number, mean and spread."""
+def _cells(points: DataFrame, features: Sequence[str], cluster: str, parts: int, most_cells: int) -> DataFrame:
+    """Points of one cluster in one cell of a grid: their number, mean and spread.
+
+    The grid halves its cells as long as about ``most_cells`` or fewer hold points.
+    """
     points = freeze(points.select(F.col(cluster).alias("_c"), *features))
     bounds = points.agg(
         *[F.min(f).alias(f"_lo_{f}") for f in features], *[F.max(f).alias(f"_hi_{f}") for f in features]
     )
 
-    def part(f: str) -> Column:
+    def part(f: str, parts: int) -> Column:
         share = F.try_divide(F.col(f) - F.col(f"_lo_{f}"), F.col(f"_hi_{f}") - F.col(f"_lo_{f}"))
         return F.least(F.floor(F.coalesce(share, F.lit(0.0)) * parts), F.lit(parts - 1))
 
+    placed = points.crossJoin(F.broadcast(bounds))
+    finer = [parts << i for i in range(1, 16)]
+    filled = placed.agg(
+        *[F.approx_count_distinct(F.xxhash64("_c", *[part(f, n) for f in features])).alias(str(n)) for n in finer]
+    ).first()
+    parts = max([parts, *(n for n in finer if filled[str(n)] <= most_cells)])
     return (
-        points.crossJoin(F.broadcast(bounds))
-        .groupBy("_c", *[part(f).alias(f"_part_{f}") for f in features])
+        placed.groupBy("_c", *[part(f, parts).alias(f"_part_{f}") for f in features])
         .agg(
             F.count(F.lit(1)).alias("_n"),
             sum(F.var_pop(f) for f in features).alias("_var"),
@@ -176,7 +186,8 @@ def _cells(points: DataFrame, features: Sequence[str], cluster: str, parts: int)
 
 
 def silhouette(
-    points: DataFrame, features: Sequence[str] = Z_COLUMNS, cluster: str = "cluster", parts: int = 32
+    points: DataFrame, features: Sequence[str] = Z_COLUMNS, cluster: str = "cluster", parts: int = 32,
+    most_cells: int = 8000,
 ) -> DataFrame:
     """One row: number of clusters and mean silhouette on true Euclidean distance.
 
@@ -184,13 +195,14 @@ def silhouette(
     cluster and b the smallest mean distance to another cluster; a singleton, or
     a = b = 0, scores 0.
 
-    Every point counts. Each feature's range is cut into ``parts`` equal parts, and the
-    points of a cluster that share a cell are scored together, at their mean; a distance
+    Every point counts. Each feature's range is cut into ``parts`` equal parts, or twice,
+    four times as many and so on while the points fill no more than about ``most_cells``
+    cells, and the points of a cluster that share a cell are scored together, at their mean; a distance
     between cells adds their spread. Cells of one point are exact. There are at most
-    ``parts ** len(features)`` cells a cluster however many points there are, and only
-    this bounded table is broadcast and compared with itself.
+    ``most_cells`` or ``parts ** len(features)`` cells a cluster, whichever is more, however
+    many points there are, and only this bounded table is broadcast and compared with itself.
     """
-    cells = freeze(_cells(points, features, cluster, parts))
+    cells = freeze(_cells(points, features, cluster, parts, most_cells))
     other = cells.select([F.col(c).alias(f"_other{c}") for c in cells.columns])
     pairs = cells.crossJoin(F.broadcast(other))
     apart = sum((F.col(f"_m_{f}") - F.col(f"_other_m_{f}")) ** 2 for f in features)
@@ -305,6 +317,28 @@ def label_segments(customers: DataFrame) -> DataFrame:
     )
 
 
+def segment_migration(
+    identified: DataFrame, cluster: Callable[[DataFrame], DataFrame], days_between: int = 90
+) -> DataFrame:
+    """Segment of each customer now and ``days_between`` days earlier.
+
+    ``cluster`` adds a column ``cluster`` to a customer table with RFM values and scores.
+    Each snapshot reads only the lines before it, and names its clusters by their own
+    profiles. ``segment_before`` is null for customers who had not bought anything by then.
+    """
+    latest = rfm.default_snapshot(identified).first()["snapshot"]
+
+    def segments(snapshot: dt.datetime | None, name: str) -> DataFrame:
+        lines = identified.where(F.col("invoice_ts") < F.lit(snapshot and str(snapshot)).cast("timestamp_ntz"))
+        customers = freeze(rfm.rfm_table(lines, snapshot))
+        clustered = cluster(customers.join(rfm.rfm_scores(customers), "customer_id"))
+        return label_segments(clustered).select("customer_id", F.col("segment").alias(name))
+
+    before = segments(latest and latest - dt.timedelta(days=days_between), "segment_before")
+    after = segments(latest, "segment_after")
+    return after.join(before, "customer_id", "left").select("customer_id", "segment_before", "segment_after")
+
+
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Min-max scaled R, F, M averaged per segment, recency inverted."""
     cols = ["recency", "frequency", "monetary"]

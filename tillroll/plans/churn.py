@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.stats import round_half_away
 from tillroll.operators import churn as ops
 from tillroll.operators import rfm as rfm_ops
+from tillroll.operators.idle import return_curve
 from tillroll.plans.cleaning import cleaned
 from tillroll.plans.sql import RFM_CTES, SCORE_CTES, with_cleaning
 
@@ -152,3 +153,30 @@ def country_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     ident = cleaned(spark, data_dir).identified
     labels = ops.churn_labels(rfm_ops.rfm_table(ident))
     return ops.churn_by_country(labels, ident)
+
+
+CHURN_THRESHOLD_CURVE_SQL = with_cleaning(
+    """
+SELECT days, idle, returned, still_idle,
+       1 - lead(still_idle, 90) OVER (ORDER BY days) / nullif(still_idle, 0) AS return_chance
+FROM (SELECT days, idle, returned,
+             product(1 - returned / CAST(idle AS DOUBLE)) OVER (ORDER BY days) AS still_idle
+      FROM (SELECT CAST(t AS INTEGER) AS days, count(*) AS idle,
+                   count(*) FILTER (WHERE closed AND g.days = t) AS returned
+            FROM (SELECT unnest(generate_series(1, (SELECT max(days) FROM gaps))) AS t)
+            JOIN gaps g ON g.days >= t GROUP BY t))
+""",
+    """
+dates AS (SELECT DISTINCT customer_id, CAST(invoice_ts AS DATE) AS day FROM identified),
+gaps AS (
+    SELECT date_diff('day', day, coalesce(following, (SELECT max(day) FROM dates))) AS days,
+           following IS NOT NULL AS closed
+    FROM (SELECT day, lead(day) OVER (PARTITION BY customer_id ORDER BY day) AS following FROM dates)
+)
+""",
+)
+
+
+def churn_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely idle customers are to return, by days since their last purchase."""
+    return return_curve(cleaned(spark, data_dir).identified)

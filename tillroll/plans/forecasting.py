@@ -13,6 +13,7 @@ from tillroll.operators import series
 from tillroll.plans.cleaning import cleaned
 from tillroll.plans.series import MONTHLY_SPINE_CTES, monthly_series
 from tillroll.plans.sql import with_cleaning
+from tillroll.session import freeze
 
 HOLDOUT_SPLIT_SQL = with_cleaning(
     """
@@ -76,3 +77,20 @@ def country_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stl_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalous days of the whole business from robust STL residuals."""
     return anomaly.revenue_anomalies(stl_decompose(spark, data_dir))
+
+
+def _product_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.daily_revenue(cleaned(spark, data_dir).identified, ["stock_code"])
+
+
+def products_not_judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes without enough sales days to look for anomalies, with the reason."""
+    return anomaly.series_status(_product_days(spark, data_dir), ["stock_code"]).where("reason IS NOT NULL")
+
+
+def product_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalous revenue days of every stock code that sells on most days."""
+    daily = freeze(_product_days(spark, data_dir))
+    judged = anomaly.series_status(daily, ["stock_code"]).where("reason IS NULL")
+    spine = series.daily_spine(daily.join(judged, "stock_code", "left_semi"), ["stock_code"])
+    return anomaly.revenue_anomalies(anomaly.stl_decompose(spine, ["stock_code"]), ["stock_code"])

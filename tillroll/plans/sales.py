@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.stats import round_half_away_sql
+from tillroll.operators import cross_sell as rules
 from tillroll.operators import sales as ops
 from tillroll.plans.cleaning import cleaned
 from tillroll.plans.sql import with_cleaning
@@ -324,3 +325,8 @@ def country_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct active customers per month and country."""
     return ops.approx_monthly_customers(_clean(spark, data_dir).identified)
+
+
+def cross_sell_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products, bought together, lead to which further product."""
+    return rules.cross_sell_rules(cleaned(spark, data_dir).identified)
