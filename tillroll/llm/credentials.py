@@ -4,7 +4,8 @@ Patterns find assignments of secrets, access keys and long hexadecimal strings.
 values they find, grammar inference learns what credentials look like: a prefix tree of
 the values' character classes is folded into a small probabilistic automaton by merging
 states whose futures are statistically compatible. Other long tokens are then scored
-by how much likelier they are as a credential than as ordinary text.
+by how much likelier they are as a credential than as ordinary text. What is ordinary is
+learned from the words and numbers around them, and from long tokens unlike any credential.
 """
 
 from __future__ import annotations
@@ -31,7 +32,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: What can be a credential that no pattern names: a long run with a digit in it.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{16,}")
-_LONGEST_EXAMPLE = 128
+#: Words and numbers too short to be a candidate.
+_SHORT = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{1,15}(?![A-Za-z0-9+/_=-])")
+#: First characters of a token by which its format is judged.
+_JUDGED = 128
+#: Log odds, before its format is seen, of a long token being ordinary: a thousand to one.
+PRIOR = math.log(1000)
+_FOLDS = 4
 
 #: Character classes: digits, letters a to f and g to z in either case, and the rest.
 _CLASSES = {c: k for k, chars in enumerate(
@@ -51,14 +58,14 @@ def _fixed(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def _unnamed(text: str, fixed: list[tuple[int, int, int, str]]) -> Iterator[re.Match]:
-    """Long tokens that touch no pattern match."""
+def _unnamed(text: str, fixed: list[tuple[int, int, int, str]], kind: re.Pattern = _CANDIDATE) -> Iterator[re.Match]:
+    """Tokens, long ones unless told otherwise, that touch no pattern match."""
     starts, ends, reach = [], [], 0
     for start, _, end, _ in fixed:
         reach = max(reach, end)
         starts.append(start)
         ends.append(reach)
-    for m in _CANDIDATE.finditer(text):
+    for m in kind.finditer(text):
         before = bisect_right(starts, m.end() - 1) - 1
         if before < 0 or ends[before] <= m.start():
             yield m
@@ -163,19 +170,58 @@ class Automaton:
         return total
 
 
+def _surprise(automaton: Automaton, value: str) -> float:
+    """Mean negative log-likelihood of a value's characters and its end."""
+    return -automaton.score(value) / (len(value) + 1)
+
+
+def _most_surprise(values: dict[str, int]) -> float:
+    """Surprise up to which a value has a format of ``values``.
+
+    Each value is scored by an automaton that learned from the others. The limit is the
+    highest surprise of those that are recognised, which a value is if it is likelier than
+    a string of arbitrary classes; a format seen once is not.
+    """
+    ordered, limit = sorted(values), -math.inf
+    for fold in range(_FOLDS):
+        others = Automaton({v: values[v] for i, v in enumerate(ordered) if i % _FOLDS != fold})
+        for value in ordered[fold::_FOLDS]:
+            surprise = _surprise(others, value)
+            if surprise < math.log(_OTHER + 2):
+                limit = max(limit, surprise)
+    return limit
+
+
 class CredentialFormats:
-    """An automaton for each kind of credential, one for ordinary tokens, and the margin
-    by which a credential's likelihood must exceed theirs."""
+    """An automaton for each kind of credential, and one for ordinary tokens.
 
-    def __init__(self, examples: dict[str, dict[str, int]], ordinary: dict[str, int]):
-        self.kinds = {k: Automaton(v) for k, v in examples.items() if v}
-        self.ordinary = Automaton(ordinary)
-        self.margin = 0.0
-        self.margin = 5.0 + max([0.0, *(self.best(v)[0] for v in ordinary)])
+    ``unnamed`` are long tokens outside pattern matches. Bare credentials are among them, so
+    those that look like one next to the ``short`` words and numbers of the texts do not
+    count as ordinary. Plain numbers also fit formats with few letters, so they look like a
+    credential only if one of ``examples`` is a number of their length. A token longer than
+    every example of a kind does not have its format.
+    """
 
-    def best(self, value: str) -> tuple[float, str]:
-        plain = self.ordinary.score(value)
-        return max(((a.score(value) - plain, k) for k, a in self.kinds.items()), default=(-math.inf, ""))
+    def __init__(self, examples: dict[str, dict[str, int]], unnamed: dict[str, int], short: dict[str, int]):
+        self.kinds = {k: (Automaton(v), _most_surprise(v), max(map(len, v))) for k, v in examples.items() if v}
+        self._numbers = {len(v) for values in examples.values() for v in values if v.isdecimal()}
+        self.ordinary = Automaton(short)
+        self.ordinary = Automaton(short | {v: n for v, n in unnamed.items() if self.kind(v, odds=0) is None})
+
+    def kind(self, value: str, odds: float = PRIOR) -> str | None:
+        """The likeliest kind of credential that a value has the format of, if any. Its log
+        likelihood must exceed that of an ordinary token by ``odds``."""
+        value = value[:_JUDGED]
+        if value.isdecimal() and len(value) not in self._numbers:
+            return None
+        fitting = [
+            (a.score(value), k) for k, (a, most, longest) in self.kinds.items()
+            if len(value) <= longest and _surprise(a, value) <= most
+        ]
+        if not fitting:
+            return None
+        score, kind = max(fitting)
+        return kind if score - self.ordinary.score(value) > odds else None
 
 
 def learn(
@@ -184,10 +230,9 @@ def learn(
     """Learn credential formats from what the patterns find in a bounded sample.
 
     About ``most_documents`` texts are read, drawn at random with a fixed seed, and up to
-    ``most_values`` different values of each kind, and as many ordinary long tokens, are
-    kept. The margin lies above the score of every ordinary token of the sample, so a
-    format unlike any credential seen is left alone. A table without credentials
-    gives formats that match nothing.
+    ``most_values`` different values of each kind, and as many long and short tokens outside
+    them, are kept. A format unlike any credential seen is left alone. A table without
+    credentials gives formats that match nothing.
     """
     count = docs.count()
     chosen = docs.select(F.col(text).alias("text")).where(F.rand(29) < most_documents / max(count, 1))
@@ -198,16 +243,17 @@ def learn(
             for t in batch["text"].dropna():
                 fixed = _fixed(t)
                 rows += [(KINDS[k], v) for _, k, _, v in fixed]
-                rows += [("", m[0]) for m in _unnamed(t, fixed)]
-            yield pd.DataFrame([r for r in rows if len(r[1]) <= _LONGEST_EXAMPLE], columns=["kind", "value"])
+                rows += [("long", m[0]) for m in _unnamed(t, fixed)]
+                rows += [("short", v) for v in {m[0] for m in _unnamed(t, fixed, _SHORT)}]
+            yield pd.DataFrame([(k, v[:_JUDGED]) for k, v in rows], columns=["kind", "value"])
 
     values = stored(chosen.mapInPandas(examples, "kind string, value string").distinct(), "credential-examples")
-    found: dict[str, dict[str, int]] = {k: {} for k in (*KINDS, "")}
+    found: dict[str, dict[str, int]] = {k: {} for k in (*KINDS, "long", "short")}
     for kind, kept in found.items():
         rows = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(most_values)
         kept.update({r["value"]: 1 for r in rows.collect()})
-    ordinary = found.pop("")
-    return CredentialFormats(found, ordinary)
+    unnamed, short = found.pop("long"), found.pop("short")
+    return CredentialFormats(found, unnamed, short)
 
 
 def _mask(text: str, spans: list[tuple[int, int, int, bool]], by: str) -> str:
@@ -223,8 +269,8 @@ def _scan(text: str, formats: CredentialFormats) -> list[tuple[int, int, int, bo
     fixed = _fixed(text)
     spans = [(start, k, end, False) for start, k, end, _ in fixed]
     for m in _unnamed(text, fixed):
-        score, kind = formats.best(m[0])
-        if score > formats.margin:
+        kind = formats.kind(m[0])
+        if kind is not None:
             spans.append((m.start(), KINDS.index(kind), m.end(), True))
     return sorted(spans)
 
