@@ -82,14 +82,15 @@ def nearest(
     cosine of the original vectors; equal scores go to the smaller id. A row is never its
     own neighbour. Ids are integral. Vectors that are null, zero or hold a null or
     non-finite component take no part, nor do rows without an id. Only vectors of one
-    length are compared. Fewer rows are returned where fewer are found.
+    length are compared. An id may have several rows; its nearest one counts. Fewer rows are
+    returned where fewer are found.
     """
     value = F.col(vector)
     usable = F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
 
     def clean(rows: DataFrame) -> DataFrame:
         chosen = rows.where(F.col(id).isNotNull() & value.isNotNull()).where(usable)
-        return chosen.select(F.col(id).cast("long").alias("id"), value.cast("array<double>").alias("v"))
+        return chosen.select(F.col(id).cast("long").alias("id"), value.cast("array<double>").alias("v")).distinct()
 
     # Of equal vectors only the smallest ids can be among the nearest, and one of them
     # may be the query itself. Each task drops the others before the shuffle.
@@ -129,7 +130,10 @@ def nearest(
 
 
 def _best(ids: np.ndarray, near: np.ndarray, own: pd.DataFrame, neighbours: int) -> Iterator[pd.DataFrame]:
-    """The nearest rows of one block for each query, with exact cosines."""
+    """The nearest ids of one block for each query, with exact cosines."""
+    order = np.argsort(ids, kind="stable")
+    ids, near = ids[order], near[order]
+    firsts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
     unit = near / np.sqrt((near * near).sum(1))[:, None]
     for lo in range(0, len(own), _QUERIES_AT_ONCE):
         part = own.iloc[lo : lo + _QUERIES_AT_ONCE]
@@ -137,7 +141,9 @@ def _best(ids: np.ndarray, near: np.ndarray, own: pd.DataFrame, neighbours: int)
         rough = (asked / np.sqrt((asked * asked).sum(1))[:, None]) @ unit.T
         rough[asker[:, None] == ids[None, :]] = -np.inf
         # Rounding may part equal scores, so all within its reach of the last place stay.
-        last = np.sort(rough, axis=1)[:, -min(neighbours, len(ids)) :][:, :1]
+        by_id = rough if len(firsts) == len(ids) else np.maximum.reduceat(rough, firsts, axis=1)
+        last = np.sort(by_id, axis=1)[:, -min(neighbours, len(firsts)) :][:, :1]
         q, c = np.nonzero((rough >= last - 1e-12) & (rough > -np.inf))
         found = pd.DataFrame({"query_id": asker[q], "id": ids[c], "score": _cosines(asked[q], near[c])})
-        yield found.sort_values(["query_id", "score", "id"], ascending=[True, False, True]).groupby("query_id").head(neighbours)
+        found = found.sort_values(["query_id", "score", "id"], ascending=[True, False, True])
+        yield found.drop_duplicates(["query_id", "id"]).groupby("query_id").head(neighbours)
