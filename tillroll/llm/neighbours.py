@@ -82,8 +82,9 @@ def nearest(
     cosine of the original vectors; equal scores go to the smaller id. A row is never its
     own neighbour. Ids are integral. Vectors that are null, zero or hold a null or
     non-finite component take no part, nor do rows without an id. Only vectors of one
-    length are compared. An id may have several rows; its nearest one counts. Fewer rows are
-    returned where fewer are found.
+    length are compared. An id may have several rows; its nearest one counts. Queries whose
+    buckets hold too few rows are compared with all vectors, so fewer rows are returned only
+    where there are no more.
     """
     value = F.col(vector)
     usable = F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
@@ -99,6 +100,25 @@ def nearest(
     table = stored(distinct.select("id", "v", F.inline(_buckets(F.col("v"), tables, 1))), "hashed-vectors")
     asked = stored(clean(queries).select("id", "v", F.inline(_buckets(F.col("v"), tables, probes))), "hashed-queries")
 
+    found = stored(_ranked(table, asked, neighbours), "nearest-in-buckets")
+    full = found.where(F.col("rank") == neighbours).select(F.col("query_id").alias("id"))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        """Each vector once, in one bucket with all others of its length."""
+        once = rows.where("table = 0").select("id", "v").distinct()
+        return once.withColumns({"table": F.lit(-1), "axis": F.size("v")})
+
+    short = stored(whole(asked.join(full, "id", "left_anti")), "short-of-neighbours")
+    if not short.isEmpty():
+        kept = found.join(full, found["query_id"] == full["id"], "left_semi")
+        found = kept.unionByName(_ranked(whole(table), short, neighbours))
+    return found.select("query_id", "rank", F.col("neighbour").alias(id), "score")
+
+
+def _ranked(table: DataFrame, asked: DataFrame, neighbours: int) -> DataFrame:
+    """``query_id``, ``rank``, ``neighbour`` and ``score`` of the nearest rows of ``table``
+    that share a bucket with a row of ``asked``."""
+
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         sizes = rows.groupBy("table", "axis").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
         return sizes
@@ -126,7 +146,7 @@ def nearest(
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = matched.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
-    return ranked.where(F.col("rank") <= neighbours).select("query_id", "rank", F.col("id").alias(id), "score")
+    return ranked.where(F.col("rank") <= neighbours).select("query_id", "rank", F.col("id").alias("neighbour"), "score")
 
 
 def _best(ids: np.ndarray, near: np.ndarray, own: pd.DataFrame, neighbours: int) -> Iterator[pd.DataFrame]:
