@@ -117,29 +117,41 @@ def near_duplicates(
     only where no row of the component has an id. An empty table gives an empty result.
     """
     marked = docs.select(F.col(id).alias("id"), fingerprint(F.col(text), shingle_words).alias("fp"))
-    rows = stored(marked, "fingerprints")
+    return _grouped(stored(marked, "fingerprints"), max_distance).select(
+        F.col("id").alias(id), F.col("fp").alias("fingerprint"), F.col("least").alias("component_id")
+    )
+
+
+def _grouped(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Add to rows with ``id`` and ``fp`` their component's ``root``, one of its fingerprints,
+    and ``least``, its smallest id. Components that share an id differ in their root."""
     prints = stored(rows.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
     roots = connected_components(links(prints.select("fp"), max_distance)).withColumnRenamed("node", "fp")
     roots = stored(roots, "components")
     linked = prints.join(roots, "fp")
     least = linked.groupBy("root").agg(F.min("first").alias("least"))
-    named = stored(linked.join(least, "root").select("fp", "least"), "named-components")
-    alone = prints.join(named, "fp", "left_anti").select("fp", F.col("first").alias("least"))
+    named = stored(linked.join(least, "root").select("fp", "root", "least"), "named-components")
+    alone = prints.join(named, "fp", "left_anti").select("fp", F.col("fp").alias("root"), F.col("first").alias("least"))
     groups = stored(named.unionByName(alone), "groups")
-    return rows.join(groups, "fp").select(
-        F.col("id").alias(id), F.col("fp").alias("fingerprint"), F.col("least").alias("component_id")
-    )
+    return rows.join(groups, "fp")
 
 
 def keep_one(
     docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component, the document with
-    the smallest id stays, once. Rows without an id cannot name a component and stay."""
-    found = stored(near_duplicates(docs, id, text, shingle_words, max_distance), "near-duplicates")
-    gone = found.where(F.col(id) != F.col("component_id")).select(id).distinct()
-    kept = docs.join(gone, id, "left_anti")
-    repeated = found.where(F.col(id).isNotNull()).groupBy(id).count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.where(F.col(id).isNotNull()).dropDuplicates([id]).unionByName(kept.where(F.col(id).isNull()))
+    the smallest id stays, once. Rows without an id cannot name a component and stay.
+    Different texts that share an id are judged each by itself."""
+    marked = docs.select(F.col(id).alias("id"), fingerprint(F.col(text), shingle_words).alias("fp"))
+    found = stored(_grouped(stored(marked, "fingerprints"), max_distance), "near-duplicates")
+    gone = found.where("id != least").select(F.col("id").alias(id)).distinct()
+    shared = found.where("id IS NOT NULL").groupBy(F.col("id").alias(id)).count().where("count > 1").select(id)
+    shared = stored(shared, "shared-ids")
+    if shared.isEmpty():
+        return docs.join(gone, id, "left_anti")
+    # Only rows with a shared id need their fingerprint again to be told apart.
+    first = found.where("id = least").groupBy("root").agg(F.min(F.struct("id", "fp")).alias("row"))
+    first = first.select(F.col("row.id").alias(id), F.col("row.fp").alias("_tillroll_fp"))
+    apart = docs.join(shared, id, "left_semi").withColumn("_tillroll_fp", fingerprint(F.col(text), shingle_words))
+    kept = apart.join(first, [id, "_tillroll_fp"], "left_semi").dropDuplicates([id, "_tillroll_fp"])
+    return docs.join(gone.unionByName(shared), id, "left_anti").unionByName(kept.drop("_tillroll_fp"))
