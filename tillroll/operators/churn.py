@@ -12,18 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import row_number, row_number_within, running_total, running_totals
 from tillroll.functions.stats import round_half_away
 from tillroll.operators.segmentation import frozen_scaler, scaler_stats
-from tillroll.session import checkpoint_dir, fit_partitions, freeze
+from tillroll.session import checkpoint_dir, fit_partitions, freeze, side_by_side
 
 FEATURES = ["log_recency", "log_frequency", "log_monetary", "rfm_score", "tenure_days"]
 
@@ -133,11 +134,9 @@ def feature_importance(model: ChurnModel, report_top: int = 4) -> DataFrame:
     """importance (sums to 1), rank, above the median of all, and in the report."""
     gbt = model.pipeline.stages[-1]
     values = gbt.featureImportances.toArray().tolist()
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
     rows = [(c, float(v)) for c, v in zip(model.feature_cols, values)]
     df = spark.createDataFrame(rows, "feature string, importance double")
-    from pyspark.sql import Window
-
     ranked = df.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature"))).cast("int")
     )
@@ -305,20 +304,22 @@ def cross_validated_auc(
     """Mean and population deviation of the fold AUCs, 4 places.
 
     For each fold the classifier is trained on the other folds and scored on
-    it; the fold AUCs are gathered as five numbers. Features are standardised
-    once, over the rows of all folds."""
+    it, all folds side by side; the fold AUCs are gathered as five numbers.
+    Features are standardised once, over the rows of all folds."""
     data = features.join(folds.select("customer_id", "fold"), "customer_id").persist()
     spark = features.sparkSession
-    aucs = []
+
+    def measured(fold: int) -> tuple[int, float | None]:
+        model = train_churn_model(
+            data.where(F.col("fold") != fold), feature_cols, label, trees=trees, scaling=scaling, **params
+        )
+        test = data.where(F.col("fold") == fold).select("customer_id", *feature_cols, label)
+        return fold, auc_value(model.score(test), label, "churn_probability")
+
     try:
-        n_folds = data.agg(F.max("fold")).first()[0] + 1
+        n_folds = (data.agg(F.max("fold")).first()[0] or 0) + 1
         scaling = scaler_stats(data, list(feature_cols)).first()
-        for f in range(n_folds):
-            train = data.where(F.col("fold") != f)
-            test = data.where(F.col("fold") == f)
-            model = train_churn_model(train, feature_cols, label, trees=trees, scaling=scaling, **params)
-            scored = model.score(test.select("customer_id", *feature_cols, label))
-            aucs.append((f, auc_value(scored, label, "churn_probability")))
+        aucs = side_by_side([partial(measured, fold) for fold in range(n_folds)])
     finally:
         data.unpersist()
     df = spark.createDataFrame(aucs, "fold int, auc double")

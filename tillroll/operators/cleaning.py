@@ -180,15 +180,18 @@ def impute_description(lines: DataFrame, fill_from: DataFrame | None = None) ->
 
     ``fill_from`` names the rows the most frequent descriptions are counted on
     (by default ``lines``); capping prices changes no row or description, so
-    the cleaning chain counts on the priced rows directly. The lookup has one
-    row per stock code and joins on the code; adaptive execution broadcasts it
-    when its measured size allows and splits the hot product's partition
-    otherwise.
+    the cleaning chain counts on the priced rows directly. Only lines without a
+    description meet the lookup, which has one row per stock code; the others
+    are not shuffled.
     """
-    fill = description_fill(lines if fill_from is None else fill_from)
-    joined = lines.join(fill, "stock_code", "left")
-    out = joined.withColumn("description", F.coalesce(F.col("description"), F.col("fill_description")))
-    return out.select(*[c for c in lines.columns if c != "price_cap"])
+    columns = [c for c in lines.columns if c != "price_cap"]
+    missing = lines.where(F.col("description").isNull()).select(columns)
+    filled = missing.drop("description").join(
+        description_fill(lines if fill_from is None else fill_from), "stock_code", "left"
+    )
+    return lines.where(F.col("description").isNotNull()).select(columns).unionByName(
+        filled.withColumnRenamed("fill_description", "description").select(columns)
+    )
 
 
 def flag_guests(lines: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 names and the per-segment tables behind the profile, scatter and share views.
 
 Features are the three log RFM columns standardised with the population
-deviation. k-means is MLlib's, run from several seeds with the lowest inertia
-kept. Segment names come from ranking cluster profiles, so they do not depend
-on MLlib's cluster numbering.
+deviation. k-means runs from several seeds with the lowest inertia kept. Segment
+names come from ranking cluster profiles, so they do not depend on the clusters'
+numbers.
 """
 
 from __future__ import annotations
@@ -12,16 +12,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators import rfm
+from tillroll.operators import kmeans, rfm
 from tillroll.schema import MONEY
-from tillroll.session import fit_partitions, freeze
+from tillroll.session import fit_partitions, side_by_side, stored
 
 LOG_COLUMNS = ["log_recency", "log_frequency", "log_monetary"]
 Z_COLUMNS = ["z_recency", "z_frequency", "z_monetary"]
@@ -72,7 +72,7 @@ def frozen_scaler(stats: Row, cols: Sequence[str], outs: Sequence[str]) -> SQLTr
 def segmentation_model(logs: DataFrame, fit: "KMeansResult", cols: Sequence[str] = LOG_COLUMNS) -> PipelineModel:
     """Scaler plus fitted k-means as one model that scores log features."""
     stats = scaler_stats(logs.select(*cols), cols).first()
-    return PipelineModel(stages=[frozen_scaler(stats, cols, Z_COLUMNS), *fit.model.stages])
+    return PipelineModel(stages=[frozen_scaler(stats, cols, Z_COLUMNS), fit.stage])
 
 
 def standardize(logs: DataFrame, cols: Sequence[str] = LOG_COLUMNS, outs: Sequence[str] = Z_COLUMNS) -> DataFrame:
@@ -86,18 +86,46 @@ def standardize(logs: DataFrame, cols: Sequence[str] = LOG_COLUMNS, outs: Sequen
 
 @dataclass
 class KMeansResult:
-    model: PipelineModel
+    fit: kmeans.Fit
     assignments: DataFrame  # customer_id, cluster, inertia
-    inertia: float
-    k: int
-
-
-def _kmeans_pipeline(k: int, seed: int, max_iter: int, features: Sequence[str]) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    # tol = 0 runs Lloyd's iterations until no centre moves, so the result is a
-    # fixed point: every point is nearest its own cluster's mean.
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster")
-    return Pipeline(stages=[assembler, km])
+    features: Sequence[str]
+
+    @property
+    def inertia(self) -> float:
+        return self.fit.inertia
+
+    @property
+    def k(self) -> int:
+        return len(self.fit.centres)
+
+    @property
+    def stage(self) -> SQLTransformer:
+        """A pipeline stage that adds the nearest cluster, so that the fit can be saved."""
+        found = kmeans.nearest(self.features, self.fit.centres)
+        return SQLTransformer(statement=f"SELECT *, {found} AS cluster FROM __THIS__")
+
+
+def _fits(scaled: DataFrame, ks: Sequence[int], starts: int, seed: int, max_iter: int, features: Sequence[str]):
+    """The best of ``starts`` fits for each k, all fitted together."""
+    points = scaled.select("customer_id", *features)
+    cells = _cells(points.withColumn("_one", F.lit(0)), features, "_one", 32, 8000)
+    summary = cells.select(F.col("_n").alias("n"), *[F.col(f"_m_{f}").alias(f) for f in features])
+    # In an order of their own, so that a seed always draws the same first centres.
+    summary = summary.toPandas().sort_values(list(features), ignore_index=True)
+    data = points.repartition(fit_partitions(points)).persist()
+    try:
+        wanted = [(k, seed + i) for k in ks for i in range(starts)]
+        found = kmeans.fit_all(data, features, summary, wanted, max_iter)
+    finally:
+        data.unpersist()
+    results = {}
+    for i, k in enumerate(ks):
+        fit = kmeans.best(found[i * starts : (i + 1) * starts])
+        assigned = points.select(
+            "customer_id", kmeans.cluster_of(features, fit).alias("cluster"), F.lit(fit.inertia).alias("inertia")
+        )
+        results[k] = KMeansResult(fit, assigned, features)
+    return results
 
 
 def kmeans_clusters(
@@ -111,30 +139,9 @@ def kmeans_clusters(
     """Best of ``starts`` k-means fits (seeds ``seed``, ``seed + 1``, ...) by
     inertia, preferring fits whose k clusters are all non-empty.
 
-    The scaled features are cached for the repeated fits; only model
-    parameters and costs reach the driver.
+    See :mod:`tillroll.operators.kmeans`. Without customers there are no assignments.
     """
-    data = scaled.select("customer_id", *features)
-    data = data.repartition(fit_partitions(data)).persist()
-    best = None
-    try:
-        for i in range(starts):
-            model = _kmeans_pipeline(k, seed + i, max_iter, features).fit(data)
-            summary = model.stages[-1].summary
-            sizes = summary.clusterSizes
-            full = all(s > 0 for s in sizes)
-            cost = float(summary.trainingCost)
-            key = (0 if full else 1, cost)
-            if best is None or key < best[0]:
-                best = (key, model)
-    finally:
-        data.unpersist()
-    model = best[1]
-    inertia = best[0][1]
-    assigned = model.transform(scaled.select("customer_id", *features)).select(
-        "customer_id", F.col("cluster").cast("int").alias("cluster"), F.lit(inertia).alias("inertia")
-    )
-    return KMeansResult(model=model, assignments=assigned, inertia=inertia, k=k)
+    return _fits(scaled, [k], starts, seed, max_iter, features)[k]
 
 
 def centroid_distances(assigned: DataFrame, features: Sequence[str] = Z_COLUMNS) -> DataFrame:
@@ -158,7 +165,7 @@ def _cells(points: DataFrame, features: Sequence[str], cluster: str, parts: int,
 
     The grid halves its cells as long as about ``most_cells`` or fewer hold points.
     """
-    points = freeze(points.select(F.col(cluster).alias("_c"), *features))
+    points = stored(points.select(F.col(cluster).alias("_c"), *features), "clustered-points")
     bounds = points.agg(
         *[F.min(f).alias(f"_lo_{f}") for f in features], *[F.max(f).alias(f"_hi_{f}") for f in features]
     )
@@ -202,7 +209,7 @@ def silhouette(
     ``most_cells`` or ``parts ** len(features)`` cells a cluster, whichever is more, however
     many points there are, and only this bounded table is broadcast and compared with itself.
     """
-    cells = freeze(_cells(points, features, cluster, parts, most_cells))
+    cells = stored(_cells(points, features, cluster, parts, most_cells), "cells")
     other = cells.select([F.col(c).alias(f"_other{c}") for c in cells.columns])
     pairs = cells.crossJoin(F.broadcast(other))
     apart = sum((F.col(f"_m_{f}") - F.col(f"_other_m_{f}")) ** 2 for f in features)
@@ -246,16 +253,19 @@ def k_sweep(
     max_iter: int = 300,
     seed: int = 42,
 ) -> DataFrame:
-    """Inertia and silhouette of the best k-means fit for each k."""
+    """Inertia and silhouette of the best k-means fit for each k.
+
+    All fits move in the same passes, and the silhouettes are measured side by side."""
     spark = scaled.sparkSession
     # Every k reads the same features: store them once.
-    scaled = freeze(scaled)
-    rows = []
-    for k in ks:
-        fit = kmeans_clusters(scaled, k=k, starts=starts, seed=seed, max_iter=max_iter)
-        points = fit.assignments.join(scaled, "customer_id")
-        sil = silhouette(points).first()["silhouette"]
-        rows.append((int(k), float(fit.inertia), float(sil) if sil is not None else None))
+    scaled = stored(scaled, "scaled-features")
+    fits = _fits(scaled, list(ks), starts, seed, max_iter, Z_COLUMNS)
+
+    def row(k: int) -> tuple:
+        points = scaled.withColumn("cluster", kmeans.cluster_of(Z_COLUMNS, fits[k].fit))
+        return int(k), fits[k].inertia, silhouette(points).first()["silhouette"]
+
+    rows = side_by_side([partial(row, k) for k in ks])
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 
 
@@ -330,7 +340,7 @@ def segment_migration(
 
     def segments(snapshot: dt.datetime | None, name: str) -> DataFrame:
         lines = identified.where(F.col("invoice_ts") < F.lit(snapshot and str(snapshot)).cast("timestamp_ntz"))
-        customers = freeze(rfm.rfm_table(lines, snapshot))
+        customers = stored(rfm.rfm_table(lines, snapshot), "snapshot-customers")
         clustered = cluster(customers.join(rfm.rfm_scores(customers), "customer_id"))
         return label_segments(clustered).select("customer_id", F.col("segment").alias(name))
 

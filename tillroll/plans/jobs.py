@@ -11,11 +11,13 @@ identified sales, customer features) is computed once.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import session
+from tillroll.functions.stats import round_half_away
 from tillroll.operators import anomaly
 from tillroll.operators import churn as churn_ops
 from tillroll.operators import cleaning as clean_ops
@@ -24,6 +26,7 @@ from tillroll.operators import market as market_ops
 from tillroll.operators import rfm as rfm_ops
 from tillroll.operators import sales as sales_ops
 from tillroll.operators import series as series_ops
+from tillroll.plans import cleaning
 from tillroll.plans.segments import segment_customers
 from tillroll.sources import tables, text
 
@@ -114,18 +117,15 @@ class AnalyticsRun:
     # ------------------------------------------------------------ cleaning
 
     def identified(self) -> DataFrame:
-        """Repeat removal, split, filters, cap, fill, flag and revenue; stores
-        distinct lines, returns, sales and identified sales and returns the
-        identified sales."""
-        if "identified_sales" in self.stored:
-            return self.stored["identified_sales"]
-        lines = tables.invoice_lines(self.spark, self.data_dir)
-        tagged = self.store("distinct_lines", clean_ops.split_returns(clean_ops.dedup_rows(lines)))
-        self.store("returns", clean_ops.returns_of(tagged))
-        priced = clean_ops.filter_price(clean_ops.filter_quantity(clean_ops.sales_of(tagged)))
-        filled = clean_ops.impute_description(clean_ops.winsorize_price(priced), fill_from=priced)
-        sales = self.store("sales", clean_ops.line_revenue(clean_ops.flag_guests(filled)))
-        return self.store("identified_sales", clean_ops.identified_sales(sales))
+        """Stores returns and sales as repeat removal, split, filters, cap, fill, flag
+        and revenue leave them, and returns the sales of known customers.
+
+        Lines that an earlier query of the application has cleaned are not cleaned again."""
+        if "identified_sales" not in self.stored:
+            cleaned = cleaning.cleaned(self.spark, self.data_dir)
+            self.store("returns", cleaned.returns)
+            self.stored["identified_sales"] = clean_ops.identified_sales(self.store("sales", cleaned.sales))
+        return self.stored["identified_sales"]
 
     def clean(self) -> DataFrame:
         """The whole cleaning job: the raw profile, the cleaned tables, the
@@ -134,9 +134,9 @@ class AnalyticsRun:
             return self.stored["sales"]
         lines = tables.invoice_lines(self.spark, self.data_dir)
         self.store("quality_report", clean_ops.quality_report(lines))
-        identified = self.identified()
-        text.write_lines_csv(identified, f"{self.out_dir}/identified_sales_csv")
-        self.store("cleaning_audit", clean_ops.cleaning_audit(lines))
+        text.write_lines_csv(self.identified(), f"{self.out_dir}/identified_sales_csv")
+        cleaned = cleaning.cleaned(self.spark, self.data_dir)
+        self.store("cleaning_audit", clean_ops.cleaning_audit(lines, tables=cleaned))
         return self.stored["sales"]
 
     # ------------------------------------------------------------ sales analysis
@@ -213,70 +213,70 @@ class AnalyticsRun:
 
     # ------------------------------------------------------------ modelling
 
-    def modelling(self) -> DataFrame:
-        """Forecast backtest and refit, anomalous days, churn model and market
-        test; returns their headline rows."""
-        if "modelling_kpis" in self.stored:
-            return self.stored["modelling_kpis"]
-        feats = self.customer_features()
-        ident = self.table("identified_sales")
-        monthly = self.table("monthly_features").select("ds", "y")
-        spine = series_ops.monthly_spine(monthly)
+    def forecast(self) -> DataFrame:
+        """Backtest and refit of monthly revenue; returns their headline rows."""
+        spine = series_ops.monthly_spine(self.table("monthly_features").select("ds", "y"))
         fits = self.store("sarima", fc_ops.sarima_per_key(spine))
-        errors = self.store(
-            "forecast_errors", fc_ops.forecast_errors(fits.where(F.col("kind") == "backtest"))
+        errors = self.store("forecast_errors", fc_ops.forecast_errors(fits.where(F.col("kind") == "backtest")))
+        ahead = fits.where(F.col("kind") == "forecast").agg(
+            F.sum("yhat").alias("next_3_months"), F.max("status").alias("status")
         )
-        daily = series_ops.daily_spine(self.table("daily_revenue"))
-        parts = self.store("stl", anomaly.stl_decompose(daily))
-        anomalies = self.store("revenue_anomalies", anomaly.revenue_anomalies(parts))
+        return metric_rows(errors, "forecast", {c: F.col(c) for c in ("test_months", "rmse", "mae", "mape")}).unionByName(
+            metric_rows(ahead, "forecast", {"next_3_months_revenue": F.col("next_3_months"), "status": F.col("status")})
+        )
+
+    def anomalies(self) -> DataFrame:
+        """Days of unusual revenue; returns their number."""
+        parts = self.store("stl", anomaly.stl_decompose(series_ops.daily_spine(self.table("daily_revenue"))))
+        found = self.store("revenue_anomalies", anomaly.revenue_anomalies(parts))
+        return metric_rows(found.agg(F.count(F.lit(1)).alias("n")), "anomalies", {"anomalous_days": F.col("n")})
 
+    def churn(self) -> DataFrame:
+        """The churn classifier, its scores and its accuracy, the cross-validated one
+        measured at the same time; returns their headline rows."""
+        feats = self.customer_features()
         labels = churn_ops.churn_labels(feats.select("customer_id", "recency"))
         cf = self.store("churn_features", churn_ops.churn_features(feats, labels))
-        split = churn_ops.ordered_split(cf)
-        with_split = cf.join(split, "customer_id")
+        with_split = session.stored(cf.join(churn_ops.ordered_split(cf), "customer_id"), "churn-split")
         train = with_split.where(F.col("split") == "train").drop("split")
         test = with_split.where(F.col("split") == "test").drop("split")
-        model = churn_ops.train_churn_model(train)
+        model, cv = session.side_by_side([
+            lambda: churn_ops.train_churn_model(train),
+            lambda: self.store("churn_cv_auc", churn_ops.cross_validated_auc(train, churn_ops.stratified_folds(train))),
+        ])
         scores = self.store(
             "churn_scores",
-            model.score(cf).select("customer_id", "churned", F.round("churn_probability", 4).alias("churn_probability")),
+            model.score(cf).select("customer_id", "churned", round_half_away("churn_probability", 4).alias("churn_probability")),
         )
+        self.store("churn_score_summary", scores.agg(F.avg("churn_probability").alias("mean_probability")))
         test_scored = model.score(test).withColumn("prediction", (F.col("churn_probability") > 0.5).cast("int"))
-        auc = churn_ops.roc_auc(test_scored, score="churn_probability")
+        auc = self.store("roc_auc", churn_ops.roc_auc(test_scored, score="churn_probability"))
         self.store("classification_report", churn_ops.classification_report(test_scored))
-        folds = churn_ops.stratified_folds(train)
-        cv = self.store("churn_cv_auc", churn_ops.cross_validated_auc(train, folds))
         importance = self.store("feature_importance", churn_ops.feature_importance(model))
-
-        baskets = market_ops.market_baskets(ident, self.home)
-        test_row = self.store("mann_whitney", market_ops.mann_whitney(baskets))
-        self.store("market_distribution", market_ops.market_distribution(baskets))
-
         top_feature = importance.where(F.col("rank") == 1).select(F.col("feature").alias("top_feature"))
-        rows = (
-            metric_rows(errors, "forecast", {
-                "test_months": F.col("test_months"), "rmse": F.col("rmse"), "mae": F.col("mae"), "mape": F.col("mape"),
-            })
-            .unionByName(metric_rows(
-                fits.where(F.col("kind") == "forecast").agg(F.sum("yhat").alias("next_3_months"),
-                                                            F.max("status").alias("status")),
-                "forecast", {"next_3_months_revenue": F.col("next_3_months"), "status": F.col("status")},
-            ))
-            .unionByName(metric_rows(anomalies.agg(F.count(F.lit(1)).alias("n")), "anomalies",
-                                     {"anomalous_days": F.col("n")}))
-            .unionByName(metric_rows(labels.agg(F.avg("churned").alias("r")), "churn", {"churn_rate": F.col("r")}))
+        return (
+            metric_rows(labels.agg(F.avg("churned").alias("r")), "churn", {"churn_rate": F.col("r")})
             .unionByName(metric_rows(auc, "churn", {"test_auc": F.col("auc")}))
-            .unionByName(metric_rows(cv, "churn", {"cv_auc_mean": F.col("cv_auc_mean"),
-                                                   "cv_auc_std": F.col("cv_auc_std")}))
+            .unionByName(metric_rows(cv, "churn", {c: F.col(c) for c in ("cv_auc_mean", "cv_auc_std")}))
             .unionByName(metric_rows(top_feature, "churn", {"top_feature": F.col("top_feature")}))
-            .unionByName(metric_rows(test_row, "market", {
-                "statistic": F.col("statistic"), "p_value": F.col("p_value"), "conclusion": F.col("conclusion"),
-                "home_median": F.col("home_median"), "intl_median": F.col("intl_median"),
-                "effect_size": F.col("effect_size"),
-            }))
         )
-        self.store("churn_score_summary", scores.agg(F.avg("churn_probability").alias("mean_probability")))
-        return self.store("modelling_kpis", rows)
+
+    def market_test(self) -> DataFrame:
+        """Baskets of the home market against all others; returns the test's rows."""
+        baskets = market_ops.market_baskets(self.identified(), self.home)
+        row = self.store("mann_whitney", market_ops.mann_whitney(baskets))
+        self.store("market_distribution", market_ops.market_distribution(baskets))
+        names = ("statistic", "p_value", "conclusion", "home_median", "intl_median", "effect_size")
+        return metric_rows(row, "market", {c: F.col(c) for c in names})
+
+    def modelling(self) -> DataFrame:
+        """Forecast, anomalous days, churn model and market test, side by side;
+        returns their headline rows."""
+        if "modelling_kpis" in self.stored:
+            return self.stored["modelling_kpis"]
+        self.customer_features()
+        parts = session.side_by_side([self.forecast, self.anomalies, self.churn, self.market_test])
+        return self.store("modelling_kpis", reduce(DataFrame.unionByName, parts))
 
     # ------------------------------------------------------------ summary
 
@@ -284,7 +284,8 @@ class AnalyticsRun:
         """Headline figures of every stage as one stored table."""
         if "executive_summary" in self.stored:
             return self.stored["executive_summary"]
-        share = self.segmentation()
+        self.customer_features()
+        overview, share, modelling = session.side_by_side([self.sales_overview, self.segmentation, self.modelling])
         seg_rows = metric_rows(
             share.agg(F.count(F.lit(1)).alias("segments")), "segments", {"segments": F.col("segments")}
         ).unionByName(
@@ -295,7 +296,7 @@ class AnalyticsRun:
                 F.lit(None).cast("string").alias("text"),
             )
         )
-        rows = self.sales_overview().unionByName(seg_rows).unionByName(self.modelling())
+        rows = overview.unionByName(seg_rows).unionByName(modelling)
         return self.store("executive_summary", rows.select(*SUMMARY_COLUMNS))
 
 
@@ -329,8 +330,4 @@ def full_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     summary."""
     run = AnalyticsRun(spark, data_dir)
     run.clean()
-    run.sales_overview()
-    run.customer_features()
-    run.segmentation()
-    run.modelling()
     return run.summary()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import session
 from tillroll.operators import rfm as rfm_ops
 from tillroll.operators import segmentation as ops
 from tillroll.plans.cleaning import cleaned
@@ -82,15 +83,15 @@ def segment_customers(
     """Standardise, sweep k, choose k, fit k-means, name segments, and build the
     profile, scatter and share tables (and actions when a playbook is given).
 
-    The scaled features are persisted once for the many k-means fits.
+    The scaled features and the clustered customers are stored once.
     """
-    scaled = ops.standardize(features).persist()
+    scaled = session.stored(ops.standardize(features), "scaled-features")
     sweep = ops.choose_k(ops.k_sweep(scaled, ks, sweep_starts, sweep_iter))
     chosen = int(sweep.where(F.col("chosen")).first()["k"])
     fit = ops.kmeans_clusters(scaled, k=chosen, starts=final_starts, max_iter=final_iter)
     clustered = features.join(fit.assignments.select("customer_id", "cluster"), "customer_id")
     labels = ops.segment_labels(ops.cluster_profiles(clustered))
-    segmented = clustered.join(F.broadcast(labels.select("cluster", "segment")), "cluster")
+    segmented = session.stored(clustered.join(F.broadcast(labels.select("cluster", "segment")), "cluster"), "segmented")
     share = ops.segment_share(segmented)
     return Segmentation(
         sweep=sweep,

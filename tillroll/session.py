@@ -5,12 +5,17 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings that results depend on.
@@ -109,6 +114,13 @@ def fit_partitions(df: DataFrame, rows_per_partition: int = 200_000) -> int:
     """Partitions for an iterative model fit: enough for the data and no more,
     so small inputs do not pay task overhead on every iteration, while large
     ones keep about ``rows_per_partition`` rows per task."""
-    n = df.count()
-    cap = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
-    return max(1, min(cap, -(-n // rows_per_partition)))
+    return max(1, -(-df.count() // rows_per_partition))
+
+
+def side_by_side(jobs: Sequence[Callable[[], T]]) -> list[T]:
+    """Results of independent jobs that share the cluster, in their order.
+
+    Each waits for its own Spark jobs in a thread, so that one that leaves cores idle does
+    not hold up the others. The first error is raised once the rest have ended."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
