@@ -7,19 +7,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tillroll.functions.quantiles import bounded_quantiles, exact_quantiles
-from tillroll.functions.ranking import row_number, row_number_within, running_total
+from tillroll.functions import selection
+from tillroll.functions.ranking import running_total
 
 
 @settings(max_examples=8, deadline=None)
 @given(
     values=st.lists(st.tuples(st.integers(-5, 5), st.integers(0, 3)), min_size=1, max_size=60),
     parts=st.integers(1, 7),
-    limit=st.sampled_from([None, 1_000_000]),
 )
-def test_running_total_matches_cumsum(spark, values, parts, limit):
+def test_running_total_matches_cumsum(spark, values, parts):
     rows = [(i, v, w) for i, (v, w) in enumerate(values)]
     df = spark.createDataFrame(rows, "id long, v long, w long").repartition(3)
-    total_col = running_total(df, ["v", "id"], "w", "cum", partitions=parts, local_limit=limit)
+    total_col = running_total(df, ["v", "id"], "w", "cum", partitions=parts)
     got = {r["id"]: r["cum"] for r in total_col.collect()}
     ordered = sorted(rows, key=lambda r: (r[1], r[0]))
     total = 0
@@ -34,37 +34,42 @@ def test_running_total_matches_cumsum(spark, values, parts, limit):
 @given(
     ids=st.lists(st.integers(0, 10_000), min_size=1, max_size=80, unique=True),
     parts=st.integers(1, 5),
-    limit=st.sampled_from([None, 10]),
 )
-def test_row_number_is_dense_and_ordered(spark, ids, parts, limit):
+def test_row_number_is_dense_and_ordered(spark, ids, parts):
     df = spark.createDataFrame([(i,) for i in ids], "customer_id long")
-    numbered = row_number(df, ["customer_id"], "rn", partitions=parts, local_limit=limit)
+    numbered = running_total(df, ["customer_id"], None, "rn", partitions=parts)
     got = {r["customer_id"]: r["rn"] for r in numbered.collect()}
     assert got == {c: k + 1 for k, c in enumerate(sorted(ids))}
 
 
-def test_row_number_within_groups(spark):
-    rows = [(i, i % 3) for i in range(50)]
-    df = spark.createDataFrame(rows, "customer_id long, g long")
-    numbered = row_number_within(df, ["g"], ["customer_id"], "r", partitions=4, local_limit=None)
-    got = {r["customer_id"]: r["r"] for r in numbered.collect()}
-    for g in range(3):
-        members = sorted(i for i, gg in rows if gg == g)
-        assert [got[m] for m in members] == list(range(1, len(members) + 1))
+@settings(max_examples=8, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 2), st.one_of(st.integers(-3, 3), st.integers(-(2**62), 2**62))), min_size=1, max_size=90),
+    cells=st.sampled_from([2, 5, 2000]),
+)
+def test_rows_at_ranks_match_sorting(spark, rows, cells):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(selection, "CELLS", cells)
+        table = [(k, v, 7 * i % 91) for i, (k, v) in enumerate(rows)]
+        df = spark.createDataFrame(table, "k long, v long, id long").cache()
+        found = selection.rows_at(df, ["v", "id"], lambda n: [0, n // 2, n - 1, n], ["k"])
+    for key in {k for k, _, _ in table}:
+        want = sorted((v, i) for k, v, i in table if k == key)
+        n = len(want)
+        assert found[key,] == (n, {r: want[r] for r in {0, n // 2, n - 1}})
 
 
 @settings(max_examples=8, deadline=None)
 @given(
     values=st.lists(st.floats(-1e6, 1e6, allow_nan=False), min_size=1, max_size=80),
-    limit=st.sampled_from([None, 1_000_000]),
 )
-def test_exact_quantiles_match_numpy(spark, values, limit):
+def test_exact_quantiles_match_numpy(spark, values):
     df = spark.createDataFrame([(float(v), "a" if i % 2 else "b") for i, v in enumerate(values)], "v double, k string")
     probs = {"p10": 0.1, "p50": 0.5, "p99": 0.99}
-    got = exact_quantiles(df, "v", probs, local_limit=limit).first()
+    got = exact_quantiles(df, "v", probs).first()
     for name, p in probs.items():
         assert got[name] == pytest.approx(np.quantile(values, p), rel=1e-9, abs=1e-9)
-    grouped = {r["k"]: r for r in exact_quantiles(df, "v", probs, keys=["k"], local_limit=limit).collect()}
+    grouped = {r["k"]: r for r in exact_quantiles(df, "v", probs, keys=["k"]).collect()}
     for k, row in grouped.items():
         part = [v for i, v in enumerate(values) if ("a" if i % 2 else "b") == k]
         assert row["n"] == len(part)
@@ -77,7 +82,7 @@ def test_bounded_and_exact_quantiles_agree(spark):
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
     probs = {"q1": 0.25, "q3": 0.75}
     a = bounded_quantiles(df, "v", probs).first()
-    b = exact_quantiles(df, "v", probs, local_limit=None).first()
+    b = exact_quantiles(df, "v", probs).first()
     assert a["q1"] == pytest.approx(b["q1"]) and a["q3"] == pytest.approx(b["q3"])
 
 

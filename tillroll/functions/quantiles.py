@@ -4,15 +4,11 @@ The q quantile of n sorted values sits at position ``(n - 1) * q``; the result i
 the value at the position's floor plus the fraction of the gap to the value at
 its ceiling. This is pandas' and NumPy's default and Spark's ``percentile``.
 
-Two strategies:
-
 * ``bounded_quantiles`` uses Spark's exact ``percentile``. Its buffer holds one
   count per distinct value, so it suits columns with a bounded domain such as
   prices in cents or whole days.
-* ``exact_quantiles`` works for any number of distinct values. It counts each
-  distinct value (a partial aggregate), takes a distributed running total of the
-  counts in value order, and picks the two order statistics around each target
-  position with a conditional aggregate. Nothing is gathered into one task.
+* ``exact_quantiles`` works for any number of distinct values: it finds the two
+  order statistics of each quantile by counting (:mod:`tillroll.functions.selection`).
 """
 
 from __future__ import annotations
@@ -21,9 +17,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillroll.functions.ranking import LOCAL_LIMIT, at_most, running_total
-from tillroll.session import freeze
+from tillroll.functions.selection import quantile_ranks, rows_at
 
 
 def bounded_quantiles(
@@ -38,71 +34,29 @@ def bounded_quantiles(
 
 
 def exact_quantiles(
-    df: DataFrame,
-    value: str | Column,
-    probs: Mapping[str, float],
-    keys: Sequence[str] = (),
-    count_col: str | None = "n",
-    local_limit: int | None = LOCAL_LIMIT,
+    df: DataFrame, value: str, probs: Mapping[str, float], keys: Sequence[str] = (), count_col: str | None = "n"
 ) -> DataFrame:
     """One row per key (or one row) with ``count_col`` and a double column per
-    named probability; nulls are ignored.
-
-    When the table of distinct values per key is proven to hold at most
-    ``local_limit`` rows, Spark's ``percentile`` weighted by those counts
-    finishes the job from buffers of that bounded size. Beyond it, the order
-    statistics are located with a distributed running total, so nothing is
-    gathered into one task.
-    """
-    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    named probability; nulls are ignored. Groups must be few."""
     keys = list(keys)
-    counts = (
-        df.select(*keys, v.alias("_qv"))
-        .where(F.col("_qv").isNotNull())
-        .groupBy(*keys, "_qv")
-        .agg(F.count(F.lit(1)).alias("_qc"))
-    )
-    counts = freeze(counts)
-    if local_limit and at_most(counts, local_limit):
-        aggs = [F.sum("_qc").cast("long").alias(count_col or "_n")]
-        aggs += [F.percentile("_qv", F.lit(float(p)), F.col("_qc")).alias(name) for name, p in probs.items()]
-        small = counts.groupBy(*keys).agg(*aggs) if keys else counts.agg(*aggs)
-        return small.select(*keys, *([count_col] if count_col else []), *probs)
-    cum = running_total(counts, [*keys, "_qv"], "_qc", "_qcum", local_limit=None)
-    cum = cum.withColumn("_qstart", F.col("_qcum") - F.col("_qc")).withColumn(
-        "_qend", F.col("_qcum") - 1
-    )
-    if keys:
-        starts = cum.groupBy(*keys).agg(
-            F.min("_qstart").alias("_k0"), F.sum("_qc").alias("_kn")
-        )
-        starts = starts.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], "_k0", "_kn")
-        cond = [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)]
-        located = cum.join(starts, cond).drop(*[f"_key_{i}" for i in range(len(keys))])
-    else:
-        starts = cum.agg(F.min("_qstart").alias("_k0"), F.sum("_qc").alias("_kn"))
-        # A single-row table: a proven bound for broadcasting.
-        located = cum.crossJoin(F.broadcast(starts))
-    located = located.withColumn("_ls", F.col("_qstart") - F.col("_k0")).withColumn(
-        "_le", F.col("_qend") - F.col("_k0")
-    )
-    aggs = [F.max("_kn").alias("_n")]
-    for name, p in probs.items():
-        pos = (F.col("_kn") - 1).cast("double") * F.lit(float(p))
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        aggs.append(
-            F.max(F.when((F.col("_ls") <= lo) & (F.col("_le") >= lo), F.col("_qv"))).alias(f"_lo_{name}")
-        )
-        aggs.append(
-            F.max(F.when((F.col("_ls") <= hi) & (F.col("_le") >= hi), F.col("_qv"))).alias(f"_hi_{name}")
-        )
-        aggs.append(F.max(pos - lo).alias(f"_fr_{name}"))
-    grouped = located.groupBy(*keys).agg(*aggs) if keys else located.agg(*aggs)
-    cols = [F.col(k) for k in keys]
-    if count_col:
-        cols.append(F.col("_n").cast("long").alias(count_col))
-    for name in probs:
-        lo_v, hi_v, fr = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
-        cols.append((lo_v + (hi_v - lo_v) * fr).alias(name))
-    return grouped.select(*cols)
+    found = rows_at(df, [value], quantile_ranks(probs), keys)
+    if not keys and not found:
+        found = {(): (0, {})}
+    rows = []
+    for key, (n, at) in found.items():
+        row = [*key, n]
+        for p in probs.values():
+            low = int((n - 1) * p)
+            if low not in at:
+                row.append(None)
+                continue
+            a = float(at[low][0])
+            b = float(at[low + 1][0]) if low + 1 in at else a
+            row.append(a + (b - a) * ((n - 1) * p - low))
+        rows.append(tuple(row))
+    name = count_col or "_n"
+    schema = T.StructType([
+        *[df.schema[k] for k in keys], T.StructField(name, T.LongType()), *[T.StructField(c, T.DoubleType()) for c in probs]
+    ])
+    table = df.sparkSession.createDataFrame(rows, schema)
+    return table if count_col else table.drop(name)

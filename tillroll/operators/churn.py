@@ -4,12 +4,13 @@ evaluation.
 A customer is churned when recency exceeds a threshold (90 days). The default
 features include log recency, which encodes the label, so the classifier scores
 near-perfectly; ``feature_cols`` lets a caller choose features taken before a
-cutoff instead. Splits are by customer id order, not random, and are computed
-with distributed row numbers rather than a single-task window.
+cutoff instead. Splits are by customer id order, not random; the customers at
+their borders are found by counting, without ranking the others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,10 +22,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.ranking import row_number, row_number_within, running_total, running_totals
+from tillroll.functions.ranking import running_total, running_totals
+from tillroll.functions.selection import after, rows_at
 from tillroll.functions.stats import round_half_away
 from tillroll.operators.segmentation import frozen_scaler, scaler_stats
-from tillroll.session import checkpoint_dir, fit_partitions, freeze, side_by_side
+from tillroll.session import checkpoint_dir, fit_partitions, side_by_side, stored
 
 FEATURES = ["log_recency", "log_frequency", "log_monetary", "rfm_score", "tenure_days"]
 
@@ -48,23 +50,25 @@ def churn_features(features: DataFrame, labels: DataFrame, feature_cols: Sequenc
 
 def ordered_split(rows: DataFrame, train_share: float = 0.8) -> DataFrame:
     """customer_id and split: the first floor(share * n) by id train."""
-    n = rows.agg(F.count(F.lit(1)).alias("_n"))
-    numbered = row_number(rows.select("customer_id"), ["customer_id"], "_rn")
-    cut = F.floor(F.col("_n") * F.lit(train_share))
-    return numbered.crossJoin(F.broadcast(n)).select(
-        "customer_id", F.when(F.col("_rn") <= cut, "train").otherwise("test").alias("split")
-    )
+    ids = stored(rows.select("customer_id"), "customer-ids")
+    n, at = rows_at(ids, ["customer_id"], lambda n: [math.floor(n * train_share) - 1]).get((), (0, {}))
+    last = next(iter(at.values()), None)
+    test = after(["customer_id"], last) if last else F.lit(True)
+    return ids.select("customer_id", F.when(test, "test").otherwise("train").alias("split"))
 
 
 def stratified_folds(train: DataFrame, folds: int = 5, label: str = "churned") -> DataFrame:
-    """fold = floor(folds * (r - 1) / n_c), r the id rank within the class."""
-    sizes = train.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    ranked = row_number_within(train.select("customer_id", label), [label], ["customer_id"], "_r")
-    return ranked.join(F.broadcast(sizes), label).select(
-        "customer_id",
-        F.col(label).cast("int").alias(label),
-        F.floor(F.lit(folds) * (F.col("_r") - 1) / F.col("_nc")).cast("int").alias("fold"),
-    )
+    """fold = floor(folds * (r - 1) / n_c), r the id rank within the class.
+
+    Only the first customer of each fold is looked for; the rest are compared with it."""
+    ids = stored(train.select("customer_id", F.col(label).cast("int").alias(label)), "customer-labels")
+    firsts = rows_at(ids, ["customer_id"], lambda n: [-(-f * n // folds) for f in range(1, folds)], [label])
+    fold = F.lit(0)
+    for (value,), (n, at) in firsts.items():
+        starts = [at[-(-f * n // folds)] for f in range(1, folds) if -(-f * n // folds) in at]
+        passed = sum([after(["customer_id"], s, or_equal=True).cast("int") for s in starts], F.lit(0))
+        fold = F.when(F.col(label).eqNullSafe(F.lit(value)), passed).otherwise(fold)
+    return ids.select("customer_id", label, fold.cast("int").alias("fold"))
 
 
 # ---------------------------------------------------------------- model
@@ -201,14 +205,13 @@ def roc_curve(scored: DataFrame, label: str = "churned", score: str = "score") -
 
     One distributed running total over the distinct scores gives each
     threshold's index and cumulative false and true positives; the table is
-    frozen once, neighbours are found by equi-joins on the index, and the kept
+    stored once, neighbours are found by equi-joins on the index, and the kept
     points are renumbered the same way. No single-task window runs over an
     unbounded number of thresholds.
     """
     groups = _score_groups(scored, label, score)
-    cum = freeze(
-        running_totals(groups, [F.col("score").desc()], {"i": None, "fps": "neg", "tps": "pos"})
-    )
+    cum = running_totals(groups, [F.col("score").desc()], {"i": None, "fps": "neg", "tps": "pos"})
+    cum = stored(cum, "thresholds")
     totals = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     prev = cum.select((F.col("i") + 1).alias("i"), F.col("fps").alias("fp_prev"), F.col("tps").alias("tp_prev"))
     nxt = cum.select((F.col("i") - 1).alias("i"), F.col("fps").alias("fp_next"), F.col("tps").alias("tp_next"))

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import MONEY
 from tillroll.functions.quantiles import bounded_quantiles
-from tillroll.functions.ranking import row_number
+from tillroll.functions.selection import after, rows_at
 from tillroll.functions.stats import whole_days
-from tillroll.session import freeze
+from tillroll.session import stored
 
 
 def default_snapshot(identified: DataFrame) -> DataFrame:
@@ -121,41 +121,30 @@ def recency_score(rfm: DataFrame, q: int = 5) -> DataFrame:
     )
 
 
-def _rank_score(rank_col: str, n_col: str, q: int):
-    r = F.col(rank_col)
-    n = F.col(n_col)
-    num = F.lit(q) * (r - 1)
-    den = n - 1
-    ceil_div = F.when(den > 0, F.floor((num + den - 1) / den))
-    return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), ceil_div)).cast("int")
-
-
 def frequency_monetary_scores(rfm: DataFrame, q: int = 5) -> DataFrame:
     """f_score and m_score from ranks r of n ordered by (value, customer_id):
-    max(1, ceil(q * (r - 1) / (n - 1))) in integer arithmetic."""
-    base = rfm.select("customer_id", "frequency", "monetary")
-    n = base.agg(F.count(F.lit(1)).alias("_n"))
-    f_ranked = row_number(base.select("customer_id", "frequency"), ["frequency", "customer_id"], "_rf")
-    m_ranked = row_number(base.select("customer_id", "monetary"), ["monetary", "customer_id"], "_rm")
-    joined = (
-        f_ranked.join(m_ranked, "customer_id")
-        .crossJoin(F.broadcast(n))
-    )
-    return joined.select(
-        "customer_id",
-        "frequency",
-        "monetary",
-        _rank_score("_rf", "_n", q).alias("f_score"),
-        _rank_score("_rm", "_n", q).alias("m_score"),
-    )
+    max(1, ceil(q * (r - 1) / (n - 1))) in integer arithmetic.
+
+    A score rises by one after each of q - 1 customers in that order; only these
+    are looked for, and every customer is compared with them."""
+    base = stored(rfm.select("customer_id", "frequency", "monetary"), "customer-values")
+
+    def score(value: str):
+        order = [value, "customer_id"]
+        cuts = rows_at(base, order, lambda n: [s * (n - 1) // q for s in range(1, q)]).get((), (0, {}))
+        n, at = cuts
+        passed = [after(order, at[s * (n - 1) // q]).cast("int") for s in range(1, q) if at]
+        return sum(passed, F.lit(1)).cast("int")
+
+    return base.withColumns({"f_score": score("frequency"), "m_score": score("monetary")})
 
 
 def rfm_scores(rfm: DataFrame, q: int = 5) -> DataFrame:
     """r, f and m scores, their sum and their three-digit code.
 
-    The customer table feeds three orderings, so it is frozen once and each
+    The customer table feeds three orderings, so it is stored once and each
     reads the stored copy instead of recomputing the cleaning chain."""
-    rfm = freeze(rfm.select("customer_id", "recency", "frequency", "monetary"))
+    rfm = stored(rfm.select("customer_id", "recency", "frequency", "monetary"), "customers")
     r = recency_score(rfm, q).select("customer_id", "r_score")
     fm = frequency_monetary_scores(rfm, q).select("customer_id", "f_score", "m_score")
     return r.join(fm, "customer_id").select(
@@ -181,7 +170,7 @@ def log_features(rfm: DataFrame) -> DataFrame:
 
 def customer_features(identified: DataFrame, snapshot: dt.datetime | None = None, q: int = 5) -> DataFrame:
     """One row per customer: tenure, scores, code and logs from one snapshot."""
-    tenure = freeze(customer_tenure(identified, snapshot))
+    tenure = stored(customer_tenure(identified, snapshot), "customer-tenure")
     scores = rfm_scores(tenure.select("customer_id", "recency", "frequency", "monetary"), q)
     logs = log_features(tenure)
     return tenure.join(scores, "customer_id").join(logs, "customer_id").select(

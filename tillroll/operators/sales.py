@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.schema import MONEY
 from tillroll.functions.quantiles import exact_quantiles
 from tillroll.functions.stats import round_half_away
-from tillroll.session import freeze
+from tillroll.session import stored
 
 HOURS = list(range(24))
 # English day names, Monday first, as written in the weekday grid.
@@ -92,10 +92,10 @@ def basket_stats(baskets: DataFrame) -> DataFrame:
     """Count, median and mean value, median quantity and median distinct products.
 
     Basket values have as many distinct values as invoices, so their median
-    uses the distributed order-statistic method; quantities and item counts
+    is found by counting; quantities and item counts
     have a bounded domain and use Spark's exact percentile.
     """
-    baskets = freeze(baskets)
+    baskets = stored(baskets, "baskets")
     value = exact_quantiles(baskets, "total_revenue", {"median_value": 0.5}, count_col="baskets")
     rest = baskets.agg(
         (F.sum("total_revenue").cast("double") / F.count(F.lit(1)).cast("double")).alias("mean_value"),
@@ -123,7 +123,7 @@ def _bin_of(v: Column, lo: Column, w: Column, bins: int) -> Column:
 def basket_histogram(baskets: DataFrame, bins: int = 40, clip_quantile: float = 0.99) -> DataFrame:
     """Forty equal bins per measure after clipping at its 99th percentile, with
     the clipped median. Empty bins appear with zero baskets."""
-    long = freeze(baskets.select(
+    long = baskets.select(
         F.explode(
             F.array(
                 *[
@@ -132,11 +132,12 @@ def basket_histogram(baskets: DataFrame, bins: int = 40, clip_quantile: float =
                 ]
             )
         ).alias("_m")
-    ).select("_m.measure", "_m.value"))
+    ).select("_m.measure", "_m.value")
+    long = stored(long, "basket-measures")
     caps = exact_quantiles(long, "value", {"cap": clip_quantile}, keys=["measure"], count_col=None)
-    clipped = freeze(long.join(F.broadcast(caps), "measure").select(
+    clipped = stored(long.join(F.broadcast(caps), "measure").select(
         "measure", F.least(F.col("value"), F.col("cap")).alias("value")
-    ))
+    ), "clipped-measures")
     ranges = clipped.groupBy("measure").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     ranges = ranges.select(
         "measure",

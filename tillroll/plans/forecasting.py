@@ -13,7 +13,7 @@ from tillroll.operators import series
 from tillroll.plans.cleaning import cleaned
 from tillroll.plans.series import MONTHLY_SPINE_CTES, monthly_series
 from tillroll.plans.sql import with_cleaning
-from tillroll.session import freeze
+from tillroll.session import stored
 
 HOLDOUT_SPLIT_SQL = with_cleaning(
     """
@@ -90,7 +90,7 @@ def products_not_judged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalous revenue days of every stock code that sells on most days."""
-    daily = freeze(_product_days(spark, data_dir))
+    daily = stored(_product_days(spark, data_dir), "product-days")
     judged = anomaly.series_status(daily, ["stock_code"]).where("reason IS NULL")
     spine = series.daily_spine(daily.join(judged, "stock_code", "left_semi"), ["stock_code"])
     return anomaly.revenue_anomalies(anomaly.stl_decompose(spine, ["stock_code"]), ["stock_code"])

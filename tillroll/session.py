@@ -64,22 +64,13 @@ def fresh_shared_path(spark: SparkSession, name: str) -> str:
     return shared_path(spark, "tillroll", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame to the shared checkpoint folder and cut its lineage.
-
-    Used where a plan must be evaluated exactly once, such as after range
-    partitioning whose sampled boundaries could otherwise shift between jobs,
-    and to survive the loss of executors holding shuffle output.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it from there.
 
-    Unlike a checkpoint, the copy keeps its columns apart, so later steps read only
-    those they need and see its true size. It is deleted when the session's JVM ends.
+    That cuts lineage, so that the plan runs once and the loss of an executor costs no more
+    than the step at hand. Unlike a checkpoint, the copy keeps its columns apart, so later
+    steps read only those they need and see its true size. It is deleted when the session's
+    JVM ends.
     """
     spark = df.sparkSession
     path = fresh_shared_path(spark, name)
