@@ -1,6 +1,9 @@
 import os
 import tempfile
 
+# One thread for linear algebra, as in Spark's Python workers; set before NumPy loads.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+
 import pytest
 from pyspark.sql import SparkSession
 

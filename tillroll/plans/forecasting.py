@@ -11,9 +11,10 @@ from tillroll.operators import anomaly
 from tillroll.operators import forecast as ops
 from tillroll.operators import series
 from tillroll.plans.cleaning import cleaned
+from tillroll.plans.ingest import folder_tag
 from tillroll.plans.series import MONTHLY_SPINE_CTES, monthly_series
 from tillroll.plans.sql import with_cleaning
-from tillroll.session import stored
+from tillroll.session import shared_path, stored
 
 HOLDOUT_SPLIT_SQL = with_cleaning(
     """
@@ -84,13 +85,20 @@ def _product_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_not_judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock codes without enough sales days to look for anomalies, with the reason."""
-    return anomaly.series_status(_product_days(spark, data_dir), ["stock_code"]).where("reason IS NOT NULL")
+    """Stock codes without enough sales days to look for anomalies, with the reason, as the
+    last run of :func:`product_daily_anomalies` stored them."""
+    return spark.read.parquet(shared_path(spark, "tillroll", f"products-not-judged-{folder_tag(data_dir)}"))
 
 
 def product_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomalous revenue days of every stock code that sells on most days."""
+    """Anomalous revenue days of every stock code that sells on most days.
+
+    The other codes are stored with the reason in the shared folder, under
+    ``products-not-judged``."""
     daily = stored(_product_days(spark, data_dir), "product-days")
-    judged = anomaly.series_status(daily, ["stock_code"]).where("reason IS NULL")
+    status = anomaly.series_status(daily, ["stock_code"])
+    target = shared_path(spark, "tillroll", f"products-not-judged-{folder_tag(data_dir)}")
+    status.where("reason IS NOT NULL").write.mode("overwrite").parquet(target)
+    judged = status.where("reason IS NULL")
     spine = series.daily_spine(daily.join(judged, "stock_code", "left_semi"), ["stock_code"])
     return anomaly.revenue_anomalies(anomaly.stl_decompose(spine, ["stock_code"]), ["stock_code"])

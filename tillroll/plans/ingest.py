@@ -20,7 +20,7 @@ IDENTIFIED_SALES_SCHEMA = T.StructType(
 )
 
 
-def _tag(data_dir: str) -> str:
+def folder_tag(data_dir: str) -> str:
     """A short stable name for a table folder, so stored outputs of different
     inputs never collide."""
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -63,7 +63,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     with their failing columns in the shared folder, under ``landed-quarantine``."""
     session.prepare(spark)
     scan = text.scan_landed(tables.landed_lines(spark, data_dir))
-    target = session.shared_path(spark, "tillroll", f"landed-quarantine-{_tag(data_dir)}")
+    target = session.shared_path(spark, "tillroll", f"landed-quarantine-{folder_tag(data_dir)}")
     scan.quarantine.write.mode("overwrite").parquet(target)
     return scan.lines
 
@@ -72,7 +72,7 @@ def load_or_materialize(spark: SparkSession, data_dir: str, force: bool = False)
     """The stored typed copy of the landed lines, rebuilt only when missing or
     forced. The quarantine of each build is stored beside its version."""
     session.prepare(spark)
-    target = session.shared_path(spark, "tillroll", f"landed-typed-{_tag(data_dir)}")
+    target = session.shared_path(spark, "tillroll", f"landed-typed-{folder_tag(data_dir)}")
     scan = {}
 
     def build() -> DataFrame:
@@ -88,6 +88,6 @@ def load_or_materialize(spark: SparkSession, data_dir: str, force: bool = False)
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identified sales written as header CSV to the shared folder, replacing
     the previous content, and read back with declared types."""
-    target = session.shared_path(spark, "tillroll", f"identified-sales-csv-{_tag(data_dir)}")
+    target = session.shared_path(spark, "tillroll", f"identified-sales-csv-{folder_tag(data_dir)}")
     text.write_lines_csv(cleaned(spark, data_dir).identified, target)
     return text.read_lines_csv(spark, target, IDENTIFIED_SALES_SCHEMA)
