@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.stats import round_half_away
 from tillroll.operators import churn as ops
 from tillroll.operators import rfm as rfm_ops
+from tillroll.operators.churn_forecast import churn_forecast as forecast_churn
 from tillroll.operators.idle import return_curve
 from tillroll.plans.cleaning import cleaned
 from tillroll.plans.sql import RFM_CTES, SCORE_CTES, with_cleaning
@@ -180,3 +181,9 @@ gaps AS (
 def churn_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely idle customers are to return, by days since their last purchase."""
     return return_curve(cleaned(spark, data_dir).identified)
+
+
+def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each customer buys nothing in the next ninety days, and the same forecast
+    made ninety days earlier with what came of it."""
+    return forecast_churn(cleaned(spark, data_dir).identified)

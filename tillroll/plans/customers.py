@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import rfm as ops
+from tillroll.operators.lifetime import lifetime_value
 from tillroll.plans.cleaning import cleaned
 from tillroll.plans.sql import RFM_CTES, SCORE_CTES, with_cleaning
 
@@ -116,3 +117,8 @@ FROM rfm r JOIN rfm_scored s USING (customer_id)
 """,
     RFM_CTES + "," + SCORE_CTES,
 )
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer is expected to spend over the next three months."""
+    return lifetime_value(cleaned(spark, data_dir).identified)
