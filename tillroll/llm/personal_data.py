@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,10 @@ _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"(?<![A-Za-z0-9._%+@()-])[A-Za-z._%+()-]*+[0-9@][A-Za-z0-9._%+@()-]*+")
 #: A word needs this probability of its label to be added.
 CERTAIN = 0.9
-_ROUNDS = 8
+#: Messages have settled when none changes by more than this. From round ``_PATIENCE`` on they
+#: change less and less, so that loops which would swing for ever settle too.
+_SETTLED = 1e-3
+_PATIENCE = 50
 #: Digits of the shortest phone number without its country code.
 _LEAST_PHONE = 7
 
@@ -43,6 +47,11 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def _small(part: str) -> bool:
+    """Whether a part of an address, without leading zeros, is at most 255."""
+    return len(part) < 4 and int(part or 0) < 256
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Each @ ends at most one local part, which reaches back to the last match at most."""
     done, at = 0, text.find("@")
@@ -62,7 +71,7 @@ def _fixed(text: str) -> list[tuple[int, int, int]]:
     found = [(0, *span) for span in _emails(text)]
     if not _DIGIT.search(text):
         return found
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.groups())]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(_small(p.lstrip("0")) for p in m.groups())]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16:
             digits = re.sub("[ -]", "", m[0])
@@ -100,14 +109,14 @@ _FEATURES = 15  # the bits of a shape, and one that is always set
 
 
 def _words(texts: list[str], fixed: list[list[tuple[int, int, int]]]) -> Words:
-    """A repeated word is tied to its last occurrence only, so that edges stay as few as
-    words; messages pass along from one occurrence to the next."""
+    """A repeated word is tied to its first occurrence, so that edges stay as few as words and
+    what is known of one occurrence reaches every other in two steps."""
     rows, edges = [], []
     for number, (text, spans) in enumerate(zip(texts, fixed)):
         if not (_DIGIT.search(text) or "@" in text):
             continue
         spans = sorted((start, end, kind) for kind, start, end in spans)
-        last: dict[str, int] = {}
+        first: dict[str, int] = {}
         before, i = -2, 0
         for m in _WORD.finditer(text):
             start, end = m.span()
@@ -119,9 +128,8 @@ def _words(texts: list[str], fixed: list[list[tuple[int, int, int]]]) -> Words:
                 edges.append((at - 1, at, 0))
             digits = "".join(_DIGIT.findall(m[0]))
             key = digits if len(digits) >= 4 else m[0].lower().strip(".-_%+()")
-            if key in last:
-                edges.append((last[key], at, 1))
-            last[key] = at
+            if first.setdefault(key, at) != at:
+                edges.append((first[key], at, 1))
             rows.append((number, start, end, _shape(m[0]), 0 if kind is None else kind + 1))
             before = end
     columns = np.array(rows, np.int64).reshape(-1, 5).T
@@ -153,14 +161,20 @@ class Field:
         potential = np.concatenate([self.pairs[skip], self.pairs[skip].transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(a))
         messages = np.zeros((len(source), _LABELS))
-        for _ in range(_ROUNDS if len(source) else 0):
+        change, step = float(len(source) > 0), 0.5
+        for turn in count():
+            if change <= _SETTLED:
+                break
+            if turn > _PATIENCE:
+                step *= 0.9
             gathered = own.copy()
             np.add.at(gathered, target, messages)
             sent = (gathered[source] - messages[back])[:, :, None] + potential
             top = sent.max(1, keepdims=True)
             new = np.log(np.exp(sent - top).sum(1)) + top[:, 0]
-            # Half of each old message stays, which keeps loops from swinging.
-            messages = 0.5 * messages + 0.5 * (new - new.max(1, keepdims=True))
+            # Part of each old message stays, which keeps loops from swinging.
+            moves = step * (new - new.max(1, keepdims=True) - messages)
+            messages, change = messages + moves, np.abs(moves).max()
         belief = own
         np.add.at(belief, target, messages)
         belief = np.exp(belief - belief.max(1, keepdims=True))
@@ -180,8 +194,8 @@ def learn(docs: DataFrame, text: str = "text", most_documents: int = 20_000) ->
     often two labels meet on an edge than by chance. Only counts of shapes and label pairs
     reach the Spark driver. Without any candidate word nothing is ever added.
     """
-    count = docs.count()
-    chosen = docs.select(F.col(text).alias("text")).where(F.rand(31) < most_documents / max(count, 1))
+    documents = docs.count()
+    chosen = docs.select(F.col(text).alias("text")).where(F.rand(31) < most_documents / max(documents, 1))
 
     def observed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
