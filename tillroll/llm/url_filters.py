@@ -32,7 +32,10 @@ def validity(changes: DataFrame) -> DataFrame:
     an end has a null ``valid_to``.
     """
     dated = changes.where("rule IS NOT NULL AND listed IS NOT NULL AND changed_at IS NOT NULL")
-    once = dated.groupBy("list_name", F.lower(F.trim("rule")).alias("rule"), "changed_at").agg(
+    # Domains are alike in either case, paths are not.
+    rule = F.trim("rule")
+    rule = F.concat(F.lower(F.substring_index(rule, "/", 1)), F.regexp_extract(rule, "(?s)(/.*)?$", 0))
+    once = dated.groupBy("list_name", rule.alias("rule"), "changed_at").agg(
         F.min("listed").alias("listed")
     )
     later = Window.partitionBy("list_name", "rule").orderBy("changed_at")
