@@ -2,7 +2,7 @@
 
 Instead of one fixed cut-off per rule, quantile sketches of each measure are kept per
 language and source. A document fails if a measure lies far outside the bulk of its
-group. Sketches merge, so small groups borrow those of their whole language, and daily
+group. Sketches merge, so small groups lean on those of their whole language, and daily
 sketches can be merged into longer periods without reading a text again.
 """
 
@@ -24,8 +24,8 @@ _WINDOW = 5
 MEASURES = {"word_length": 1.0, "symbols_per_word": 0.1, "repeated_lines_per_word": 0.05}
 #: Interquartile ranges beyond the quartiles at which a measure is far outside.
 FENCE = 3.0
-#: Documents below which a group uses its language's sketches.
-LEAST_DOCUMENTS = 200
+#: Documents with which a group's own quartiles weigh as much as its language's.
+EVEN_DOCUMENTS = 200
 
 
 def _measure(text: str) -> tuple[int, int, int, int, int]:
@@ -85,7 +85,8 @@ def _measures() -> dict[str, Column]:
 def limits(counted: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Lowest and highest accepted value of each measure per language and source.
 
-    Only documents that pass the fixed rules are sketched. Null languages and sources are
+    Only documents that pass the fixed rules are sketched. The fewer a group has, the nearer
+    its limits lie to those of its whole language. Null languages and sources are
     groups like others. One row per group, with its ``lang`` and ``source``.
     """
     texts = counted.where(~base_failed()).withColumns(_measures())
@@ -98,8 +99,12 @@ def limits(counted: DataFrame, lang: str = "lang", source: str = "source") -> Da
     groups = own.join(whole, F.col("lang").eqNullSafe(F.col("of_lang")))
     columns = []
     for m, least in MEASURES.items():
-        sketch = F.when(F.col("n") < LEAST_DOCUMENTS, F.col(f"all_{m}")).otherwise(F.col(m))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own_weight = F.col("n") / (F.col("n") + EVEN_DOCUMENTS)
+        low, high = (
+            own_weight * F.kll_sketch_get_quantile_double(F.col(m), F.lit(q))
+            + (1 - own_weight) * F.kll_sketch_get_quantile_double(F.col(f"all_{m}"), F.lit(q))
+            for q in (0.25, 0.75)
+        )
         far = F.greatest(FENCE * (high - low), F.lit(least))
         columns += [(low - far).alias(f"least_{m}"), (high + far).alias(f"most_{m}")]
     return groups.select("lang", "source", *columns)
@@ -111,10 +116,10 @@ def judged(counted: DataFrame, accepted: DataFrame, lang: str = "lang", source:
     A document is kept if it passes the fixed rules and each measure lies within the
     limits of its language and source; a group without limits has no further rule.
     """
-    bounds = accepted.withColumnsRenamed({"lang": "_tillroll_lang", "source": "_tillroll_source"})
+    bounds = accepted.select([F.col(c).alias(f"_tillroll_{c}") for c in accepted.columns])
     same = counted[lang].eqNullSafe(F.col("_tillroll_lang")) & counted[source].eqNullSafe(F.col("_tillroll_source"))
     within = F.lit(True)
     for m, value in _measures().items():
-        within &= F.coalesce(value.between(F.col(f"least_{m}"), F.col(f"most_{m}")), F.lit(True))
+        within &= F.coalesce(value.between(F.col(f"_tillroll_least_{m}"), F.col(f"_tillroll_most_{m}")), F.lit(True))
     found = counted.join(bounds, same, "left").withColumns({"base_failed": base_failed(), "kept": ~base_failed() & within})
-    return found.drop("_tillroll_lang", "_tillroll_source", *[f"{e}_{m}" for e in ("least", "most") for m in MEASURES])
+    return found.drop("_tillroll_lang", "_tillroll_source", *[f"_tillroll_{e}_{m}" for e in ("least", "most") for m in MEASURES])
