@@ -34,8 +34,8 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 #: Words and numbers too short to be a candidate.
 _SHORT = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{1,15}(?![A-Za-z0-9+/_=-])")
-#: First characters of a token by which its format is judged.
-_JUDGED = 128
+#: Characters of the longest token that formats are learned from.
+_LEARNED = 128
 #: Log odds, before its format is seen, of a long token being ordinary: a thousand to one.
 PRIOR = math.log(1000)
 _FOLDS = 4
@@ -198,8 +198,8 @@ class CredentialFormats:
     ``unnamed`` are long tokens outside pattern matches. Bare credentials are among them, so
     those that look like one next to the ``short`` words and numbers of the texts do not
     count as ordinary. Plain numbers also fit formats with few letters, so they look like a
-    credential only if one of ``examples`` is a number of their length. A token longer than
-    every example of a kind does not have its format.
+    credential only if one of ``examples`` is a number of their length. Tokens are judged
+    whole, and one longer than every example of a kind does not have its format.
     """
 
     def __init__(self, examples: dict[str, dict[str, int]], unnamed: dict[str, int], short: dict[str, int]):
@@ -211,7 +211,6 @@ class CredentialFormats:
     def kind(self, value: str, odds: float = PRIOR) -> str | None:
         """The likeliest kind of credential that a value has the format of, if any. Its log
         likelihood must exceed that of an ordinary token by ``odds``."""
-        value = value[:_JUDGED]
         if value.isdecimal() and len(value) not in self._numbers:
             return None
         fitting = [
@@ -231,7 +230,7 @@ def learn(
 
     About ``most_documents`` texts are read, drawn at random with a fixed seed, and up to
     ``most_values`` different values of each kind, and as many long and short tokens outside
-    them, are kept. A format unlike any credential seen is left alone. A table without
+    them, are kept; those of more than 128 characters are not. A format unlike any credential seen is left alone. A table without
     credentials gives formats that match nothing.
     """
     count = docs.count()
@@ -245,7 +244,7 @@ def learn(
                 rows += [(KINDS[k], v) for _, k, _, v in fixed]
                 rows += [("long", m[0]) for m in _unnamed(t, fixed)]
                 rows += [("short", v) for v in {m[0] for m in _unnamed(t, fixed, _SHORT)}]
-            yield pd.DataFrame([(k, v[:_JUDGED]) for k, v in rows], columns=["kind", "value"])
+            yield pd.DataFrame([(k, v) for k, v in rows if len(v) <= _LEARNED], columns=["kind", "value"])
 
     values = stored(chosen.mapInPandas(examples, "kind string, value string").distinct(), "credential-examples")
     found: dict[str, dict[str, int]] = {k: {} for k in (*KINDS, "long", "short")}
