@@ -41,6 +41,12 @@ def _part(value: Column) -> Column:
     return F.try_divide(apart(value, F.col("_lo")), apart(F.col("_hi"), F.col("_lo")))
 
 
+def _table(df: DataFrame, rows: Sequence[tuple], schema: T.StructType) -> DataFrame:
+    """A few rows as literals, which need no Python worker."""
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema)]) for row in rows]
+    return df.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+
+
 def _counted(df: DataFrame, keys: Sequence[str], column: str, ranges: Sequence[_Range]) -> dict[int, list]:
     kind = df.schema[column].dataType
     fields = [T.StructField(f"_key{i}", df.schema[k].dataType) for i, k in enumerate(keys)]
@@ -48,9 +54,7 @@ def _counted(df: DataFrame, keys: Sequence[str], column: str, ranges: Sequence[_
         T.StructField("_range", T.IntegerType()), T.StructField("_lo", kind), T.StructField("_hi", kind),
         T.StructField("_by_value", T.BooleanType()), *fields,
     ])
-    table = df.sparkSession.createDataFrame(
-        [(i, r.lo, r.hi, r.by_value or r.rows <= CELLS, *r.key) for i, r in enumerate(ranges)], schema
-    )
+    table = _table(df, [(i, r.lo, r.hi, r.by_value or r.rows <= CELLS, *r.key) for i, r in enumerate(ranges)], schema)
     inside = F.col(column).between(F.col("_lo"), F.col("_hi"))
     for i, k in enumerate(keys):
         inside &= F.col(k).eqNullSafe(F.col(f"_key{i}"))
@@ -121,8 +125,9 @@ def rows_at(
             for rank, (values, before, _) in own.items():
                 tied.setdefault((*key, *values), []).append(rank - before)
         upper = [*keys, *order[:depth]]
-        table = df.sparkSession.createDataFrame(list(tied), df.select(*upper).schema)
-        table = table.select(*[F.col(c).alias(f"_tied{i}") for i, c in enumerate(upper)])
+        if not tied:
+            break
+        table = _table(df, list(tied), df.select(*upper).schema).select(*[F.col(c).alias(f"_tied{i}") for i, c in enumerate(upper)])
         same = F.lit(True)
         for i, c in enumerate(upper):
             same &= F.col(c).eqNullSafe(F.col(f"_tied{i}"))

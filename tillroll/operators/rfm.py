@@ -18,7 +18,7 @@ from tillroll.schema import MONEY
 from tillroll.functions.quantiles import bounded_quantiles
 from tillroll.functions.selection import after, rows_at
 from tillroll.functions.stats import whole_days
-from tillroll.session import stored
+from tillroll.session import side_by_side, stored
 
 
 def default_snapshot(identified: DataFrame) -> DataFrame:
@@ -136,7 +136,8 @@ def frequency_monetary_scores(rfm: DataFrame, q: int = 5) -> DataFrame:
         passed = [after(order, at[s * (n - 1) // q]).cast("int") for s in range(1, q) if at]
         return sum(passed, F.lit(1)).cast("int")
 
-    return base.withColumns({"f_score": score("frequency"), "m_score": score("monetary")})
+    f_score, m_score = side_by_side([lambda: score("frequency"), lambda: score("monetary")])
+    return base.withColumns({"f_score": f_score, "m_score": m_score})
 
 
 def rfm_scores(rfm: DataFrame, q: int = 5) -> DataFrame:
