@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import cohorts
 from tillroll.operators import rfm as ops
 from tillroll.operators.lifetime import lifetime_value
 from tillroll.plans.cleaning import cleaned
@@ -122,3 +123,31 @@ FROM rfm r JOIN rfm_scored s USING (customer_id)
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer is expected to spend over the next three months."""
     return lifetime_value(cleaned(spark, data_dir).identified)
+
+
+COHORT_RETENTION_SQL = with_cleaning(
+    """
+SELECT c.cohort, m.month, c.customers, CAST(count(DISTINCT i.customer_id) AS BIGINT) AS active,
+       count(DISTINCT i.customer_id) / c.customers AS retention,
+       CAST(coalesce(sum(i.line_revenue), 0) AS DECIMAL(38,4)) AS revenue,
+       CAST(sum(coalesce(sum(i.line_revenue), 0)) OVER (PARTITION BY c.cohort ORDER BY m.month) AS DOUBLE)
+           / c.customers AS spend_to_date
+FROM (SELECT cohort, count(*) AS customers FROM started GROUP BY cohort) c
+JOIN (SELECT CAST(unnest(generate_series(min(cohort), (SELECT date_trunc('month', max(invoice_ts)) FROM identified),
+                                         INTERVAL 1 MONTH)) AS DATE) AS month FROM started) m ON m.month >= c.cohort
+LEFT JOIN (SELECT * FROM identified JOIN started USING (customer_id)) i
+       ON i.cohort = c.cohort AND date_trunc('month', i.invoice_ts) = m.month
+GROUP BY c.cohort, m.month, c.customers
+""",
+    """
+started AS (
+    SELECT customer_id, CAST(date_trunc('month', min(invoice_ts)) AS DATE) AS cohort FROM identified GROUP BY customer_id
+)
+""",
+)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers who buy in later months, and their
+    spending so far."""
+    return cohorts.cohort_retention(_identified(spark, data_dir))

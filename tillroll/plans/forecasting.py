@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import anomaly
+from tillroll.operators import anomaly, demand
 from tillroll.operators import forecast as ops
 from tillroll.operators import series
 from tillroll.plans.cleaning import cleaned
@@ -102,3 +102,13 @@ def product_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = status.where("reason IS NULL")
     spine = series.daily_spine(daily.join(judged, "stock_code", "left_semi"), ["stock_code"])
     return anomaly.revenue_anomalies(anomaly.stl_decompose(spine, ["stock_code"]), ["stock_code"])
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of every product in the held-out months and the next three, with the stock
+    that covers demand with a chance of 95%."""
+    units = stored(demand.monthly_units(cleaned(spark, data_dir).identified), "product-units")
+    # One row a month, and at most three held out.
+    months = holdout_split(spark, data_dir)
+    last = months.agg(F.max("ds")).first()[0]
+    return demand.demand_forecast(units, [r["ds"] for r in months.where("split = 'test'").collect()], last)

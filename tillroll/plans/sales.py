@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.stats import round_half_away_sql
 from tillroll.operators import cross_sell as rules
+from tillroll.operators import returned
 from tillroll.operators import sales as ops
 from tillroll.plans.cleaning import cleaned
 from tillroll.plans.sql import with_cleaning
@@ -330,3 +331,37 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_sell_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products, bought together, lead to which further product."""
     return rules.cross_sell_rules(cleaned(spark, data_dir).identified)
+
+
+# Every unit stands on a level of its customer's and product's stock: a purchase fills
+# levels upwards and a return empties them downwards, so a returned unit belongs to what
+# last filled its level.
+RETURN_MATCHING_SQL = with_cleaning(
+    """
+SELECT customer_id, stock_code, invoice_ts AS returned_at, bought_at, CAST(count(*) AS BIGINT) AS units
+FROM (SELECT *, lag(invoice_ts) OVER (PARTITION BY customer_id, stock_code, level ORDER BY invoice_ts, is_return) AS bought_at
+      FROM (SELECT customer_id, stock_code, invoice_ts, is_return,
+                   unnest(range(CAST(least(stock, stock - change) AS BIGINT), CAST(greatest(stock, stock - change) AS BIGINT))) AS level
+            FROM stocks))
+WHERE is_return
+GROUP BY ALL
+""",
+    """
+moves AS (
+    SELECT customer_id, stock_code, invoice_ts, false AS is_return, sum(quantity) AS change FROM identified GROUP BY ALL
+    UNION ALL
+    SELECT customer_id, stock_code, invoice_ts, true, -sum(abs(quantity)) FROM returns
+    WHERE customer_id IS NOT NULL GROUP BY ALL
+),
+stocks AS (
+    SELECT *, sum(change) OVER (PARTITION BY customer_id, stock_code ORDER BY invoice_ts, is_return) AS stock
+    FROM moves SEMI JOIN (SELECT * FROM moves WHERE is_return) r USING (customer_id, stock_code)
+)
+""",
+)
+
+
+def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase that every returned unit came from, to net returns from baskets."""
+    tables = cleaned(spark, data_dir)
+    return returned.match_returns(tables.identified, tables.returns)

@@ -95,7 +95,7 @@ def start_distinct_lines(
     def add(batch: DataFrame, batch_id: int) -> None:
         add_new_lines(batch, batch_id, table_dir)
 
-    return _start(read_line_stream(spark, source_dir, files_per_batch), add, checkpoint)
+    return start_batches(read_line_stream(spark, source_dir, files_per_batch), add, checkpoint)
 
 
 def read_distinct_lines(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def start_daily_sales(
         new = add_new_lines(batch, batch_id, f"{result_dir}/lines")
         daily_sales(new).write.mode("overwrite").parquet(f"{result_dir}/daily/batch={batch_id}")
 
-    return _start(read_line_stream(spark, source_dir, files_per_batch), add, checkpoint)
+    return start_batches(read_line_stream(spark, source_dir, files_per_batch), add, checkpoint)
 
 
 def read_daily_sales(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def read_daily_sales(spark: SparkSession, result_dir: str) -> DataFrame:
     )
 
 
-def _start(stream: DataFrame, add, checkpoint: str) -> StreamingQuery:
+def start_batches(stream: DataFrame, add, checkpoint: str) -> StreamingQuery:
     return (
         stream.writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
