@@ -4,6 +4,10 @@ A pseudo-random rotation (three rounds of sign flips and a fast Hadamard transfo
 each unit vector near some signed axis; the nearest one is its bucket. Several rotations
 give several tables. A query looks into the buckets of its nearest axes in every table,
 and what it finds there is ranked by the exact cosine of the original vectors.
+
+As a table grows, further rotations divide its buckets, so that each holds about as many
+vectors as before. Queries then look into more buckets, by the square root of that growth,
+which keeps neighbours with a cosine above a third in reach.
 """
 
 from __future__ import annotations
@@ -19,6 +23,10 @@ from tillroll.session import stored
 
 #: Most vectors of a bucket that one task compares at once; fuller buckets are split.
 BLOCK = 8192
+#: Vectors that a bucket holds on average before further rotations divide it.
+BUCKET = 2048
+#: Most buckets whose sizes are broadcast; more are joined.
+_FEW_BUCKETS = 100_000
 _QUERIES_AT_ONCE = 256
 
 
@@ -39,25 +47,50 @@ def _rotated(vectors: np.ndarray, table: int) -> np.ndarray:
     return out
 
 
-def _buckets(vector: Column, tables: int, probes: int) -> Column:
-    """For each table, the numbers of the ``probes`` signed axes nearest to the vector."""
+def _nearest_buckets(vectors: np.ndarray, table: int, probes: int, divided: int) -> np.ndarray:
+    """Numbers of the ``probes`` buckets nearest to each unit vector, nearest first.
 
-    @F.pandas_udf("array<struct<table:int,axis:int>>")
+    A bucket is a signed axis of one rotation and, if buckets are ``divided`` in halves
+    that often, of further rotations, the last of them over fewer axes.
+    """
+    most = int(vectors.shape[1] - 1 or 1).bit_length() + 1
+    bits = [most] + [min(most, divided - i) for i in range(0, divided, most)]
+    numbers, gaps = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+    for i, own in enumerate(bits):
+        turned = _rotated(vectors, table + 1000 * i)[:, : 1 << (own - 1)]
+        both = np.concatenate([-turned, turned], axis=1)
+        off = (both.max(1, keepdims=True) - both) ** 2
+        near = np.argsort(off, axis=1, kind="stable")[:, :probes]
+        gaps = (gaps[:, :, None] + np.take_along_axis(off, near, 1)[:, None]).reshape(len(vectors), -1)
+        numbers = ((numbers[:, :, None] << own) + near[:, None]).reshape(len(vectors), -1)
+        best = np.argsort(gaps, axis=1, kind="stable")[:, :probes]
+        gaps, numbers = np.take_along_axis(gaps, best, 1), np.take_along_axis(numbers, best, 1)
+    return numbers
+
+
+def _buckets(vector: Column, tables: int, probes: int | None, rows: int, bucket: int = BUCKET) -> Column:
+    """For each table, the buckets nearest to the vector: its own, or with ``probes`` that
+    many, and more where a table of ``rows`` vectors has its buckets divided."""
+
+    @F.pandas_udf("array<struct<table:int,axis:long>>")
     def nearest(vectors: pd.Series) -> pd.Series:
-        rows: list[list[dict]] = [[] for _ in vectors]
+        found: list[list[dict]] = [[] for _ in vectors]
         lengths = vectors.map(len).to_numpy()
         for length in np.unique(lengths):
+            axes = 2 << max(int(length) - 1, 1).bit_length()
+            divided = max(int(np.ceil(np.log2(max(rows, 1) / (bucket * axes)))), 0)
+            looked = int(np.ceil(probes * 2 ** (divided / 2))) if probes else 1
             at = np.flatnonzero(lengths == length)
-            own = np.stack([np.asarray(vectors.iloc[i], float) for i in at])
-            own /= np.abs(own).max(1, keepdims=True)
-            own /= np.linalg.norm(own, axis=1, keepdims=True)
-            for table in range(tables):
-                turned = _rotated(own, table)
-                both = np.concatenate([-turned, turned], axis=1)
-                for i, axes in zip(at, np.argsort(both, axis=1, kind="stable")[:, : -probes - 1 : -1]):
-                    # Vectors of different lengths never meet in a bucket.
-                    rows[i] += [{"table": table, "axis": int(length) * 1_000_003 + int(a)} for a in axes]
-        return pd.Series(rows, dtype=object)
+            step = max((1 << 22) // looked**2, 1)
+            for some in (at[lo : lo + step] for lo in range(0, len(at), step)):
+                own = np.stack([np.asarray(vectors.iloc[i], float) for i in some])
+                own /= np.abs(own).max(1, keepdims=True)
+                own /= np.linalg.norm(own, axis=1, keepdims=True)
+                for table in range(tables):
+                    for i, numbers in zip(some, _nearest_buckets(own, table, looked, divided)):
+                        # Vectors of different lengths never meet in a bucket.
+                        found[i] += [{"table": table, "axis": (int(length) << 40) + int(n)} for n in numbers]
+        return pd.Series(found, dtype=object)
 
     return nearest(vector)
 
@@ -75,6 +108,7 @@ def nearest(
     neighbours: int = 5,
     tables: int = 8,
     probes: int = 10,
+    bucket: int = BUCKET,
 ) -> DataFrame:
     """The ``neighbours`` rows of ``vectors`` nearest to each row of ``queries`` by cosine.
 
@@ -97,10 +131,16 @@ def nearest(
     # may be the query itself. Each task drops the others before the shuffle.
     order = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     distinct = clean(vectors).withColumn("n", order).where(F.col("n") <= neighbours + 1).drop("n")
-    table = stored(distinct.select("id", "v", F.inline(_buckets(F.col("v"), tables, 1))), "hashed-vectors")
-    asked = stored(clean(queries).select("id", "v", F.inline(_buckets(F.col("v"), tables, probes))), "hashed-queries")
+    rows = vectors.count()
+
+    def hashed(some: DataFrame, looked: int | None) -> DataFrame:
+        return some.select("id", "v", F.inline(_buckets(F.col("v"), tables, looked, rows, bucket)))
+
+    table = stored(hashed(distinct, None), "hashed-vectors")
+    asked = stored(hashed(clean(queries), probes), "hashed-queries")
+    few = tables * rows <= bucket * _FEW_BUCKETS
 
-    found = stored(_ranked(table, asked, neighbours), "nearest-in-buckets")
+    found = stored(_ranked(table, asked, neighbours, few), "nearest-in-buckets")
     full = found.where(F.col("rank") == neighbours).select(F.col("query_id").alias("id"))
 
     def whole(rows: DataFrame) -> DataFrame:
@@ -115,16 +155,16 @@ def nearest(
     return found.select("query_id", "rank", F.col("neighbour").alias(id), "score")
 
 
-def _ranked(table: DataFrame, asked: DataFrame, neighbours: int) -> DataFrame:
+def _ranked(table: DataFrame, asked: DataFrame, neighbours: int, few: bool = True) -> DataFrame:
     """``query_id``, ``rank``, ``neighbour`` and ``score`` of the nearest rows of ``table``
-    that share a bucket with a row of ``asked``."""
+    that share a bucket with a row of ``asked``. ``few`` buckets have their sizes broadcast."""
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         sizes = rows.groupBy("table", "axis").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
         return sizes
 
-    # One row per table and axis: a few thousand, however many vectors there are.
-    split = F.broadcast(blocks(table, "table_blocks").join(blocks(asked, "query_blocks"), ["table", "axis"]))
+    split = blocks(table, "table_blocks").join(blocks(asked, "query_blocks"), ["table", "axis"])
+    split = F.broadcast(split) if few else split
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         """A block number of the row's own, and a copy for every block of the other side."""
