@@ -104,10 +104,14 @@ def dataset_summary(lines: DataFrame) -> DataFrame:
 
 
 def dedup_rows(lines: DataFrame) -> DataFrame:
-    """Exact repeats removed; nulls compare equal. Partial aggregation collapses
-    repeats inside each input partition before the shuffle, so a hot group of
-    copies never reaches one task whole."""
-    return lines.dropDuplicates()
+    """Exact repeats removed; nulls compare equal.
+
+    Lines are dealt by invoice and arrival date before they are compared, so a task
+    holds its own share of them, not all lines of a large input file. Lines of one invoice stay
+    together, which lets later counts per invoice or customer collapse before their
+    shuffle; the date spreads lines without an invoice number."""
+    place = F.xxhash64(F.col("invoice_no"), F.to_date("received_ts"))
+    return lines.withColumn("_place", place).repartition("_place").dropDuplicates().drop("_place")
 
 
 def is_credit_note(invoice_no: Column) -> Column:
