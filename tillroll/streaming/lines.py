@@ -51,7 +51,7 @@ def add_new_lines(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
     arrived = batch.select(*STORED_LINE_COLUMNS).distinct().withColumn("arrival_date", F.to_date("received_ts"))
     if batch_id > 0:
         # At most one value a calendar day.
-        dates = [r[0] for r in arrived.select("arrival_date").distinct().collect()]
+        dates = [r[0] for r in batch.select(F.to_date("received_ts")).distinct().collect()]
         same_dates = F.col("arrival_date").isin([d for d in dates if d is not None])
         if None in dates:
             same_dates = F.coalesce(same_dates, F.lit(True))
@@ -63,7 +63,7 @@ def add_new_lines(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
     arrived.hint("rebalance", "arrival_date").write.mode("overwrite").partitionBy("arrival_date").parquet(
         f"{table_dir}/batch={batch_id}"
     )
-    return _ledger(spark, table_dir).where(F.col("batch") == batch_id).select(*STORED_LINE_COLUMNS)
+    return spark.read.schema(STORED_LINE_SCHEMA).parquet(f"{table_dir}/batch={batch_id}").select(*STORED_LINE_COLUMNS)
 
 
 def is_sale_line(min_price: float = 0.01):
