@@ -69,6 +69,14 @@ def test_csv_round_trip_keeps_text(spark):
     assert back == sorted(tuple(r) for r in df.collect())
 
 
+def test_exported_files_hold_a_limited_number_of_lines(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(text, "LINES_PER_FILE", 10)
+    line = ("1", "A", "MUG", 1, dt.datetime(2023, 1, 1, 9), Decimal("2.5000"), 5, "Spain", dt.datetime(2023, 1, 1, 9, 1))
+    text.write_lines_csv(spark.createDataFrame([line] * 35, STORED_LINE_SCHEMA).coalesce(1), f"{tmp_path}/t")
+    assert len(list((tmp_path / "t").glob("part-*.csv"))) == 4
+    assert text.read_lines_csv(spark, f"{tmp_path}/t", STORED_LINE_SCHEMA).count() == 35
+
+
 def test_stored_copy_is_reused_and_partial_runs_are_not(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="tillroll-store-"), "typed")
     calls = []
