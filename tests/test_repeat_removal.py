@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import dedup_rows
 from tillroll.schema import STORED_LINE_SCHEMA
+from tillroll.plans.cleaning import cleaned
 
 
 def test_lines_of_an_invoice_stay_together_and_repeats_go(spark):
@@ -26,3 +27,10 @@ def test_lines_of_an_invoice_stay_together_and_repeats_go(spark):
     assert len(kept) == len(rows)
     assert len({(r["invoice_no"], r["task"]) for r in kept if r["invoice_no"]}) == 20
     assert len({r["task"] for r in kept if r["invoice_no"] is None}) > 1
+
+
+def test_sales_are_read_from_the_stored_distinct_lines(spark, sf0001):
+    known = cleaned(spark, sf0001)
+    lines = set(known.tagged.inputFiles())
+    small = set(known.fence.inputFiles()) | set(known.fill.inputFiles())
+    assert lines and set(known.sales.inputFiles()) == lines | small

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import MONEY, PRICE, STORED_LINE_COLUMNS
 from tillroll.functions.quantiles import bounded_quantiles
-from tillroll.session import stored
+from tillroll.session import side_by_side, stored
 
 
 def pct_rounded(num: Column, den: Column, places: int = 2) -> Column:
@@ -152,11 +152,13 @@ def price_fence(priced: DataFrame, multiplier: float = 5.0) -> DataFrame:
     return q.select("q1", "q3", F.round(cap, 4).cast(PRICE).alias("price_cap"))
 
 
-def winsorize_price(priced: DataFrame, multiplier: float = 5.0) -> DataFrame:
-    """Cap ``unit_price`` at the global fence; adds the ``price_cap`` column."""
+def winsorize_price(priced: DataFrame, multiplier: float = 5.0, fence: DataFrame | None = None) -> DataFrame:
+    """Cap ``unit_price`` at the global fence; adds the ``price_cap`` column.
+
+    ``fence`` is the result of :func:`price_fence` where it exists already."""
+    fence = price_fence(priced, multiplier) if fence is None else fence
     # The fence is a single row: a proven bound for broadcasting.
-    fence = F.broadcast(price_fence(priced, multiplier).select("price_cap"))
-    capped = priced.crossJoin(fence)
+    capped = priced.crossJoin(F.broadcast(fence.select("price_cap")))
     return capped.withColumn(
         "unit_price",
         F.when(F.col("unit_price") > F.col("price_cap"), F.col("price_cap")).otherwise(F.col("unit_price")),
@@ -179,20 +181,23 @@ def description_fill(lines: DataFrame) -> DataFrame:
     )
 
 
-def impute_description(lines: DataFrame, fill_from: DataFrame | None = None) -> DataFrame:
+def impute_description(
+    lines: DataFrame, fill_from: DataFrame | None = None, fill: DataFrame | None = None
+) -> DataFrame:
     """Fill null descriptions from :func:`description_fill`; other values stay.
 
     ``fill_from`` names the rows the most frequent descriptions are counted on
     (by default ``lines``); capping prices changes no row or description, so
-    the cleaning chain counts on the priced rows directly. Only lines without a
+    the cleaning chain counts on the priced rows directly. ``fill`` is the lookup
+    itself where it exists already. Only lines without a
     description meet the lookup, which has one row per stock code; the others
     are not shuffled.
     """
     columns = [c for c in lines.columns if c != "price_cap"]
     missing = lines.where(F.col("description").isNull()).select(columns)
-    filled = missing.drop("description").join(
-        description_fill(lines if fill_from is None else fill_from), "stock_code", "left"
-    )
+    if fill is None:
+        fill = description_fill(lines if fill_from is None else fill_from)
+    filled = missing.drop("description").join(fill, "stock_code", "left")
     return lines.where(F.col("description").isNotNull()).select(columns).unionByName(
         filled.withColumnRenamed("fill_description", "description").select(columns)
     )
@@ -222,6 +227,7 @@ class CleanedTables:
     returns: DataFrame
     priced: DataFrame
     fence: DataFrame
+    fill: DataFrame
     sales: DataFrame
     identified: DataFrame
 
@@ -233,8 +239,9 @@ def clean(
 
     The distinct, tagged lines feed the returns, the price fence, the
     description counts and the sales, so by default they are stored once as
-    Parquet (one repeat-removal shuffle) and every branch reads the columns it
-    needs from there; the rest stays lazy.
+    Parquet (one repeat-removal shuffle), with the small tables of the fence and
+    the descriptions beside them. Sales then follow from a stored line on its own:
+    they stay lazy, and every reader takes only the columns it needs.
     """
     lines = lines.select(*STORED_LINE_COLUMNS)
     distinct = dedup_rows(lines)
@@ -243,9 +250,11 @@ def clean(
         tagged = stored(tagged, "distinct-lines")
         distinct = tagged.drop("is_return")
     priced = filter_price(filter_quantity(sales_of(tagged)), min_price)
-    fence = price_fence(priced, price_multiplier)
-    capped = winsorize_price(priced, price_multiplier)
-    filled = impute_description(capped, fill_from=priced)
+    fence, fill = price_fence(priced, price_multiplier), description_fill(priced)
+    if store_distinct:
+        fence, fill = side_by_side([lambda: stored(fence, "price-fence"), lambda: stored(fill, "descriptions")])
+    capped = winsorize_price(priced, fence=fence)
+    filled = impute_description(capped, fill=fill)
     sales = line_revenue(flag_guests(filled))
     return CleanedTables(
         distinct=distinct,
@@ -253,6 +262,7 @@ def clean(
         returns=returns_of(tagged),
         priced=priced,
         fence=fence,
+        fill=fill,
         sales=sales,
         identified=identified_sales(sales),
     )

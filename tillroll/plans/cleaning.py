@@ -7,8 +7,6 @@ raw tables; the test-suite runs them in DuckDB and compares.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import session
@@ -27,8 +25,8 @@ _cleaned: dict[tuple, tuple[ops.CleanedTables, list[str]]] = {}
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> ops.CleanedTables:
-    """The cleaned tables of ``data_dir``, stored as Parquet by the first query that needs
-    them and read by every later one of the same Spark application.
+    """The cleaned tables of ``data_dir``. The first query that needs them stores the distinct
+    lines as Parquet, which every later one of the same Spark application reads.
 
     They are built anew when the source table's time, size or number of files changes, or
     when the stored copies are gone.
@@ -39,9 +37,7 @@ def cleaned(spark: SparkSession, data_dir: str) -> ops.CleanedTables:
     known, files = _cleaned.get(key, (None, []))
     if known is None or not all(session.file_state(spark, f) for f in files):
         known = ops.clean(lines)
-        sales = session.stored(known.sales, "sales")
-        known = replace(known, sales=sales, identified=ops.identified_sales(sales))
-        _cleaned[key] = known, [t.inputFiles()[0] for t in (known.tagged, sales) if t.inputFiles()]
+        _cleaned[key] = known, [f for t in (known.tagged, known.fence, known.fill) for f in t.inputFiles()[:1]]
     return known
 
 
@@ -156,7 +152,8 @@ WINSORIZE_PRICE_SQL = with_cleaning("SELECT * FROM capped")
 
 def winsorize_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced lines with unit price capped at the global upper fence."""
-    return ops.winsorize_price(cleaned(spark, data_dir).priced)
+    known = cleaned(spark, data_dir)
+    return ops.winsorize_price(known.priced, fence=known.fence)
 
 
 IMPUTE_DESCRIPTION_SQL = with_cleaning("SELECT * EXCLUDE (was_null) FROM filled")
@@ -164,8 +161,8 @@ IMPUTE_DESCRIPTION_SQL = with_cleaning("SELECT * EXCLUDE (was_null) FROM filled"
 
 def impute_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped lines with missing descriptions filled from the stock code's mode."""
-    priced = cleaned(spark, data_dir).priced
-    return ops.impute_description(ops.winsorize_price(priced), fill_from=priced)
+    known = cleaned(spark, data_dir)
+    return ops.impute_description(ops.winsorize_price(known.priced, fence=known.fence), fill=known.fill)
 
 
 FLAG_GUESTS_SQL = with_cleaning("SELECT * EXCLUDE (line_revenue) FROM sales")
