@@ -95,3 +95,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     seven = sorted(tuple(r) for r in customers.rfm_scores(spark, sf0001).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert one == seven
+
+
+def test_running_totals_of_a_small_table_take_one_task(spark):
+    totals = running_total(spark.range(500), ["id"], "id", "upto")
+    assert len([f for f in totals.inputFiles() if "partition-totals" in f]) == 1
+    assert totals.where("upto != id * (id + 1) / 2").count() == 0
