@@ -177,3 +177,22 @@ def test_exported_csv_is_read_as_text_then_parsed(spark, tmp_path):
     good = result.lines.collect()
     assert [(r["invoice_no"], r["description"], r["customer_id"]) for r in good] == [("6001", "MUG, LARGE", 12345)]
     assert [r["failing_columns"] for r in result.quarantine.collect()] == [["unit_price"]]
+
+
+def test_only_stored_lines_of_the_same_arrival_time_are_compared(spark, tmp_path, monkeypatch):
+    # Made-up lines that arrive on one day; one without arrival time.
+    day = dt.datetime(2023, 1, 2)
+
+    def batch(*hours):
+        times = [None if h is None else day + dt.timedelta(hours=h, microseconds=7) for h in hours]
+        rows = [("1", "P", None, 1, day, Decimal("1.0000"), None, "Spain", t) for t in times]
+        return spark.createDataFrame(rows, STORED_LINE_SCHEMA)
+
+    compared = []
+    frame = type(batch(1))
+    join = frame.join
+    monkeypatch.setattr(frame, "join", lambda *args: compared.append(1) or join(*args))
+    table = str(tmp_path / "lines")
+    sizes = [streams.add_new_lines(batch(*h), i, table).count() for i, h in enumerate([(1, 2, None), (3, 4, 4), (2, 5, None)])]
+    assert sizes == [3, 2, 1]
+    assert len(compared) == 1

@@ -1,7 +1,7 @@
 """Structured Streaming over arriving invoice lines.
 
 An exact repeat carries its original's arrival time. So each batch is compared with the
-stored lines of the same arrival dates, however old, and only lines not stored yet are
+stored lines of the same span of arrival, however old, and only lines not stored yet are
 added: no line is ever too late, and no state grows with the stream. Daily sales per
 country add up the figures of each batch's new lines; lines received more than a week
 after their invoice time are counted apart rather than added to revenue.
@@ -45,20 +45,26 @@ def _ledger(spark: SparkSession, table_dir: str) -> DataFrame:
 def add_new_lines(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
     """Store the lines of a batch that no other batch has stored, each once, and return them.
 
-    Only the stored partitions of the batch's own arrival dates are read.
+    Only stored lines that arrived in the batch's own span of time are read. In a stream that
+    comes in order there are none, and nothing is compared.
     """
     spark = batch.sparkSession
     arrived = batch.select(*STORED_LINE_COLUMNS).distinct().withColumn("arrival_date", F.to_date("received_ts"))
     if batch_id > 0:
-        # At most one value a calendar day.
-        dates = [r[0] for r in batch.select(F.to_date("received_ts")).distinct().collect()]
-        same_dates = F.col("arrival_date").isin([d for d in dates if d is not None])
-        if None in dates:
-            same_dates = F.coalesce(same_dates, F.lit(True))
-        stored = _ledger(spark, table_dir).where((F.col("batch") < batch_id) & same_dates)
-        stored = stored.select([F.col(c).alias(f"_stored_{c}") for c in STORED_LINE_COLUMNS])
-        same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in STORED_LINE_COLUMNS]
-        arrived = arrived.join(stored, same, "left_anti")
+        received = F.col("received_ts")
+        first, last, undated = batch.agg(F.min(received), F.max(received), F.count_if(received.isNull())).first()
+        same_time = F.lit(False)
+        if first is not None:
+            first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in (first, last))
+            dates = F.col("arrival_date").between(F.to_date(first), F.to_date(last))
+            same_time = dates & received.between(first, last)
+        if undated:
+            same_time |= received.isNull()
+        stored = _ledger(spark, table_dir).where((F.col("batch") < batch_id) & same_time)
+        if not stored.isEmpty():
+            stored = stored.select([F.col(c).alias(f"_stored_{c}") for c in STORED_LINE_COLUMNS])
+            same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in STORED_LINE_COLUMNS]
+            arrived = arrived.join(stored, same, "left_anti")
     # Rebalancing gives each date few files, and splits a date too large for one task.
     arrived.hint("rebalance", "arrival_date").write.mode("overwrite").partitionBy("arrival_date").parquet(
         f"{table_dir}/batch={batch_id}"
