@@ -29,6 +29,16 @@ def test_lines_of_an_invoice_stay_together_and_repeats_go(spark):
     assert len({r["task"] for r in kept if r["invoice_no"] is None}) > 1
 
 
+def test_tasks_follow_the_number_of_lines(spark):
+    # Made-up lines, each of them twice.
+    number = (F.col("id") % 1_200_000).cast("string")
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in STORED_LINE_SCHEMA.fields if f.name != "invoice_no"]
+    lines = spark.range(2_400_000).select(number.alias("invoice_no"), *columns)
+    tasks = dedup_rows(lines).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 12 and sum(t["count"] for t in tasks) == 1_200_000
+    assert max(t["count"] for t in tasks) < 110_000
+
+
 def test_sales_are_read_from_the_stored_distinct_lines(spark, sf0001):
     known = cleaned(spark, sf0001)
     lines = set(known.tagged.inputFiles())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import MONEY, PRICE, STORED_LINE_COLUMNS
 from tillroll.functions.quantiles import bounded_quantiles
-from tillroll.session import side_by_side, stored
+from tillroll.session import fit_partitions, side_by_side, stored
 
 
 def pct_rounded(num: Column, den: Column, places: int = 2) -> Column:
@@ -109,9 +109,11 @@ def dedup_rows(lines: DataFrame) -> DataFrame:
     Lines are dealt by invoice and arrival date before they are compared, so a task
     holds its own share of them, not all lines of a large input file. Lines of one invoice stay
     together, which lets later counts per invoice or customer collapse before their
-    shuffle; the date spreads lines without an invoice number."""
+    shuffle; the date spreads lines without an invoice number. The number of tasks follows
+    that of the lines, so that the memory of each stays the same and none spills."""
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, fit_partitions(lines))
     place = F.xxhash64(F.col("invoice_no"), F.to_date("received_ts"))
-    return lines.withColumn("_place", place).repartition("_place").dropDuplicates().drop("_place")
+    return lines.withColumn("_place", place).repartition(tasks, "_place").dropDuplicates().drop("_place")
 
 
 def is_credit_note(invoice_no: Column) -> Column:
