@@ -55,6 +55,11 @@ def test_the_run_stores_the_same_sales_and_audit(spark, sf0001, run):
     assert run.table("returns").count() == audit["return_rows"]
 
 
+def test_the_profile_reads_the_lines_once(spark, sf0001):
+    plan = cleaning.quality_report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
+
+
 def test_cross_validation_finds_a_planted_signal(spark):
     draw = np.random.default_rng(3)
     rows = [(i, float(x), float(draw.normal()), int(x + draw.normal(0, 0.3) > 0)) for i, x in enumerate(draw.normal(size=400))]
