@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll import session
 from tillroll.operators import churn
+from tillroll.plans import churn as churn_plans
 from tillroll.plans import cleaning, jobs, market, sales
 from tillroll.sources import text
 
@@ -71,6 +72,11 @@ def test_the_profile_reads_the_lines_once(spark, sf0001):
     assert plan.count("parquet") == 1
 
 
+def test_churn_features_are_built_once_for_split_and_fit(spark, sf0001):
+    features, _ = churn_plans._split_features(spark, sf0001)
+    assert "Join" not in features._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_cross_validation_finds_a_planted_signal(spark):
     draw = np.random.default_rng(3)
     rows = [(i, float(x), float(draw.normal()), int(x + draw.normal(0, 0.3) > 0)) for i, x in enumerate(draw.normal(size=400))]

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import session
 from tillroll.functions.stats import round_half_away
 from tillroll.operators import churn as ops
 from tillroll.operators import rfm as rfm_ops
@@ -86,7 +87,8 @@ FROM churn_features JOIN split USING (customer_id) WHERE split = 'train'
 
 
 def _split_features(spark: SparkSession, data_dir: str):
-    feats = churn_features(spark, data_dir)
+    # Splits, fits and scores all read the features: store them once.
+    feats = session.stored(churn_features(spark, data_dir), "churn-features")
     split = ops.ordered_split(feats)
     with_split = feats.join(split, "customer_id")
     return feats, with_split
