@@ -28,12 +28,12 @@ def model_store(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     Returns one row per customer with the reloaded models' cluster and churn
     probability, and whether each equals the in-memory model's output.
     """
-    feats = customer_table(spark, data_dir)
+    feats = session.stored(customer_table(spark, data_dir), "customer-features")
     logs = feats.select("customer_id", *seg.LOG_COLUMNS)
     fit = seg.kmeans_clusters(seg.standardize(logs), k=k)
     seg_model = seg.segmentation_model(logs, fit)
     labels = churn_ops.churn_labels(feats.select("customer_id", "recency"))
-    cf = churn_ops.churn_features(feats, labels)
+    cf = session.stored(churn_ops.churn_features(feats, labels), "churn-features")
     split = churn_ops.ordered_split(cf)
     train = cf.join(split, "customer_id").where(F.col("split") == "train").drop("split")
     churn = churn_ops.train_churn_model(train)
