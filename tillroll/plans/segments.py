@@ -107,5 +107,6 @@ def segment_customers(
 
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole segmentation job; returns each segment's share with its action."""
-    seg = segment_customers(customer_table(spark, data_dir), tables.action_playbook(spark, data_dir))
+    features = session.stored(customer_table(spark, data_dir), "customer-features")
+    seg = segment_customers(features, tables.action_playbook(spark, data_dir))
     return seg.share.join(seg.actions.select("segment", "action", "priority"), "segment", "left")
